@@ -303,3 +303,60 @@ def product_performance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     df = views.product_performance_view(*_fact_products(spark, data_dir))
     df.createOrReplaceTempView("product_performance_view")
     return df
+
+
+# CSV exports and multi-source builds -------------------------------------------
+
+from tillpoint.plans import loads as _loads
+from tillpoint.sources import csv_export as _csv
+from tillpoint.sources.invoices import read_csv_lines as _read_csv_lines
+from tillpoint.sources.invoices import read_invoice_arrivals as _read_arrivals
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_csv_lines(spark, csv_lines_path(data_dir))
+
+
+def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_arrivals(spark, arrivals_path(data_dir))
+
+
+def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice lines parsed from the CSV export lines (malformed lines left out)."""
+    return _csv.read_invoice_csv(csv_lines(spark, data_dir)).lines
+
+
+def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined CSV lines, written to the quarantine folder and read back."""
+    bad = _loads.parse_frozen(csv_lines(spark, data_dir)).bad_lines
+    root = warehouse_location(spark, data_dir, "csv")
+    return _loads.quarantine(bad, f"{root}/quarantine")
+
+
+def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loads.csv_quality_report(csv_lines(spark, data_dir))
+
+
+def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild from the CSV exports; table sizes plus the quarantined line count."""
+    with _lock:
+        root = warehouse_location(spark, data_dir, "csv")
+        fp = source_fingerprint(spark, csv_lines_path(data_dir))
+        return _loads.csv_to_warehouse(csv_lines(spark, data_dir), root, csv_lines_path(data_dir), fp).summary()
+
+
+def build_warehouse_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild from loaded lines, CSV exports and all delivered batches."""
+    with _lock:
+        root = warehouse_location(spark, data_dir, "all")
+        paths = [lines_path(data_dir), csv_lines_path(data_dir), arrivals_path(data_dir)]
+        fp = source_fingerprint(spark, *paths)
+        result = _loads.build_all_sources(
+            raw_lines(spark, data_dir),
+            csv_lines(spark, data_dir),
+            arrivals(spark, data_dir),
+            root,
+            ",".join(paths),
+            fp,
+        )
+        return result.summary()
