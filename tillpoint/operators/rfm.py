@@ -191,3 +191,35 @@ def _reference_sql():
 
 
 REFERENCE_SQL = _reference_sql()
+
+
+def rfm_clusters(metrics: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """K-means clusters of customers on standardised log recency, frequency and monetary.
+
+    Logs tame the long tails of frequency and spend before scaling; training
+    is distributed by Spark ML.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    features = metrics.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        F.log1p(F.col("recency").cast("double")).alias("_lr"),
+        F.log1p(F.col("frequency").cast("double")).alias("_lf"),
+        F.log1p(F.col("monetary")).alias("_lm"),
+    )
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=["_lr", "_lf", "_lm"], outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+            KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
+        ]
+    )
+    model = pipeline.fit(features)
+    return model.transform(features).select(
+        "customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int")
+    )

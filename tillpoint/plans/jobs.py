@@ -360,3 +360,40 @@ def build_warehouse_all_sources(spark: SparkSession, data_dir: str) -> DataFrame
             fp,
         )
         return result.summary()
+
+
+# Approximate, sampled and learned reports ----------------------------------------
+
+from tillpoint.operators import approximate as _approx
+
+
+def approx_overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_overall_kpis(_fact(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_monthly_active_customers(_fact(spark, data_dir))
+
+
+def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_cohort_retention(_fact(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_rfm_scores(rfm.rfm_metrics(_fact(spark, data_dir)))
+
+
+def approx_customer_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_customer_deciles(_fact(spark, data_dir))
+
+
+def sampled_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.sampled_revenue_by_country(_fact(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_top_products(*_fact_products(spark, data_dir))
+
+
+def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_clusters(rfm.rfm_metrics(_fact(spark, data_dir)))
