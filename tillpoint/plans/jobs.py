@@ -397,3 +397,87 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_clusters(rfm.rfm_metrics(_fact(spark, data_dir)))
+
+
+# Incremental loads and streams ---------------------------------------------------
+
+from tillpoint.operators import feed as _feed
+from tillpoint.plans.incremental import IncrementalWarehouse
+from tillpoint.streaming import jobs as _stream
+
+
+def incremental_warehouse(spark: SparkSession, data_dir: str) -> IncrementalWarehouse:
+    """The incremental warehouse of ``data_dir`` with every delivered batch applied."""
+    with _lock:
+        paths = [lines_path(data_dir), arrivals_path(data_dir)]
+        fp = source_fingerprint(spark, *paths)
+        root = warehouse_location(spark, data_dir, "inc-" + fp[:12])
+        wh = IncrementalWarehouse(spark, root)
+        wh.initialize(raw_lines(spark, data_dir), fp)
+        wh.apply_batches(arrivals(spark, data_dir))
+        return wh
+
+
+def incremental_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines after merging every delivered batch into the warehouse."""
+    return incremental_warehouse(spark, data_dir).clean_lines()
+
+
+def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental_warehouse(spark, data_dir).dim_product()
+
+
+def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental_warehouse(spark, data_dir).dim_customer()
+
+
+def restated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = incremental_warehouse(spark, data_dir)
+    return _feed.restated_monthly_revenue(wh.initial_clean_lines(), wh.clean_lines())
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = incremental_warehouse(spark, data_dir)
+    return _feed.segment_migration(rfm.rfm_segments(wh.initial_fact()), rfm.rfm_segments(wh.fact_sales()))
+
+
+def streaming_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed.batch_audit(raw_lines(spark, data_dir), arrivals(spark, data_dir))
+
+
+def _stream_root(spark, data_dir, name):
+    fp = source_fingerprint(spark, lines_path(data_dir), arrivals_path(data_dir))
+    return warehouse_location(spark, data_dir, f"stream-{name}-{fp[:12]}")
+
+
+def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _lock:
+        return _stream.streaming_clean_lines(spark, arrivals_path(data_dir), _stream_root(spark, data_dir, "clean"))
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _lock:
+        return _stream.streaming_monthly_revenue(
+            spark, arrivals_path(data_dir), _stream_root(spark, data_dir, "monthly")
+        )
+
+
+def streaming_hourly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _lock:
+        return _stream.streaming_hourly_country_revenue(
+            spark, arrivals_path(data_dir), _stream_root(spark, data_dir, "hourly")
+        )
+
+
+def streaming_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _lock:
+        return _stream.streaming_customer_activity(
+            spark, raw_lines(spark, data_dir), arrivals_path(data_dir), _stream_root(spark, data_dir, "activity")
+        )
+
+
+def streaming_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _lock:
+        return _stream.streaming_fact_sales(
+            spark, raw_lines(spark, data_dir), arrivals_path(data_dir), _stream_root(spark, data_dir, "fact")
+        )
