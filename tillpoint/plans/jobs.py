@@ -481,3 +481,11 @@ def streaming_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return _stream.streaming_fact_sales(
             spark, raw_lines(spark, data_dir), arrivals_path(data_dir), _stream_root(spark, data_dir, "fact")
         )
+
+
+def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report and view of the stored warehouse in one run; (report, row_count)."""
+    from tillpoint.plans.analysis import analysis_run as _run
+
+    wh = warehouse(spark, data_dir)
+    return _run(wh, f"{wh.root}/analysis")
