@@ -133,7 +133,7 @@ def test_ntile_formula_matches_window_ntile(spark):
 def test_positions_do_not_depend_on_partitioning(spark):
     base = spark.range(0, 5000).select((F.col("id") % 7).alias("v"), F.col("id").alias("u"))
     for parts in (1, 3, 16):
-        placed = with_positions(base.repartition(parts), [F.col("v").desc(), F.col("u")], "p", total_name="n", buckets=parts)
+        placed = with_positions(base.repartition(parts), [("v", False, True), ("u", True, True)], "p", total_name="n", buckets=parts)
         got = placed.select("v", "u", "p", "n").collect()
         assert sorted(r.p for r in got) == list(range(1, 5001))
         expected = {(r.v, r.u): i + 1 for i, r in enumerate(sorted(got, key=lambda r: (-r.v, r.u)))}
@@ -143,6 +143,6 @@ def test_positions_do_not_depend_on_partitioning(spark):
 
 def test_rank_of_gives_first_position_of_ties(spark):
     df = spark.createDataFrame([(1, 9.0), (2, 9.0), (3, 5.0), (4, None)], "u int, v double")
-    placed = with_positions(df, [F.col("v").desc_nulls_last(), F.col("u")], "p")
+    placed = with_positions(df, [("v", False, True), ("u", True, True)], "p")
     got = sorted(rows(rank_of(placed, ["v"], "p", "rk"), "u", "rk"))
     assert got == [(1, 1), (2, 1), (3, 3), (4, 4)]

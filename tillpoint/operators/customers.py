@@ -46,6 +46,10 @@ def customer_value(fact: DataFrame) -> DataFrame:
     )
 
 
+# Value order: lifetime value descending, then customer id and country.
+_VALUE_ORDER = [("lifetime_value", False, True), ("customer_id", True, True), ("country", True, True)]
+
+
 def _value_order():
     return [
         F.col("lifetime_value").desc_nulls_last(),
@@ -91,7 +95,7 @@ def customer_value_ranking(fact: DataFrame, tiles: int = 10, n: int = 20) -> Dat
 def customer_value_ranking_all(fact: DataFrame, tiles: int = 10) -> DataFrame:
     """Rank, decile and share of every customer-country row."""
     values = customer_value(fact).select("customer_id", "country", "orders", "lifetime_value")
-    placed = with_positions(values, _value_order(), "_pos", total_name="_n")
+    placed = with_positions(values, _VALUE_ORDER, "_pos", total_name="_n")
     ranked = rank_of(placed, ["lifetime_value"], "_pos", "value_rank")
     totals = values.agg(F.sum(money("lifetime_value")).cast("double").alias("_total"))
     return (
@@ -114,7 +118,7 @@ def customer_value_ranking_all(fact: DataFrame, tiles: int = 10) -> DataFrame:
 def top_decile_revenue_share(fact: DataFrame, tiles: int = 10) -> DataFrame:
     """Share of all customer value held by the best tenth of customer rows."""
     values = customer_value(fact).select("customer_id", "country", "lifetime_value")
-    placed = with_positions(values, _value_order(), "_pos", total_name="_n")
+    placed = with_positions(values, _VALUE_ORDER, "_pos", total_name="_n")
     top_rows = F.ceil(F.col("_n") / F.lit(tiles))
     agg = placed.agg(
         F.max(top_rows).cast("bigint").alias("top_rows"),

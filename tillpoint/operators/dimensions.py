@@ -34,7 +34,7 @@ def dim_product(clean: DataFrame) -> DataFrame:
     product_key numbers codes 1..N in code-point order, the null code last.
     """
     codes = most_frequent_value(clean, "stock_code", "description")
-    keyed = with_positions(codes, [F.col("stock_code").asc_nulls_last()], "product_key")
+    keyed = with_positions(codes, [("stock_code", True, True)], "product_key")
     return keyed.select("product_key", "stock_code", "description")
 
 
@@ -42,7 +42,7 @@ def dim_customer(clean: DataFrame) -> DataFrame:
     """Each known customer with their most frequent country, keyed in id order."""
     known = clean.where(F.col("customer_id").isNotNull())
     best = most_frequent_value(known, "customer_id", "country")
-    keyed = with_positions(best, [F.col("customer_id").asc()], "customer_key")
+    keyed = with_positions(best, [("customer_id", True, True)], "customer_key")
     return keyed.select("customer_key", "customer_id", "country")
 
 
@@ -112,7 +112,7 @@ def number_fact(lines: DataFrame, line_id: str) -> DataFrame:
     stay balanced even when one invoice, or one group of equal lines, holds a
     large share of all lines.
     """
-    keyed = with_positions(lines, [*[F.col(c).asc_nulls_last() for c in FACT_ORDER_COLUMNS], F.col(line_id).asc()], "sales_key")
+    keyed = with_positions(lines, [*[(c, True, True) for c in FACT_ORDER_COLUMNS], (line_id, True, True)], "sales_key")
     return keyed.select(
         "sales_key",
         "invoice_no",

@@ -61,15 +61,15 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
 
 
 def _score(df: DataFrame, order, name: str) -> DataFrame:
-    placed = with_positions(df, order + [F.col("customer_id").asc()], "_pos", total_name="_n")
+    placed = with_positions(df, order + [("customer_id", True, True)], "_pos", total_name="_n")
     return placed.withColumn(name, ntile_of(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
 
 
 def score_rfm(df: DataFrame, monetary_col: str) -> DataFrame:
     """Add r/f/m scores 1..5 (5 best) by recency desc, frequency asc, ``monetary_col`` asc."""
-    scored = _score(df, [F.col("recency").desc()], "r_score")
-    scored = _score(scored, [F.col("frequency").asc()], "f_score")
-    return _score(scored, [F.col(monetary_col).asc()], "m_score")
+    scored = _score(df, [("recency", False, True)], "r_score")
+    scored = _score(scored, [("frequency", True, True)], "f_score")
+    return _score(scored, [(monetary_col, True, True)], "m_score")
 
 
 def segment_of(r, f, m):

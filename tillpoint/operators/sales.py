@@ -118,9 +118,7 @@ def top_products_all(fact: DataFrame, products: DataFrame) -> DataFrame:
     groups = _by_description(fact, products).select(
         "product", "units_sold", round_money(F.col("_rev"), 0).alias("revenue"), "customers"
     )
-    placed = with_positions(
-        groups, [F.col("revenue").desc(), F.col("product").asc_nulls_last()], "_pos"
-    )
+    placed = with_positions(groups, [("revenue", False, True), ("product", True, True)], "_pos")
     ranked = rank_of(placed, ["revenue"], "_pos", "revenue_rank")
     return ranked.select(
         "product", "units_sold", "revenue", "customers", "revenue_rank"
@@ -417,7 +415,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
 def product_scorecard(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Every product with sales, returns, return rate, revenue, buyers and revenue rank."""
     perf = product_performance(fact, products)
-    placed = with_positions(perf, [F.col("_gross").desc(), F.col("product_key").asc()], "_pos")
+    placed = with_positions(perf, [("_gross", False, True), ("product_key", True, True)], "_pos")
     ranked = rank_of(placed, ["_gross"], "_pos", "revenue_rank")
     return ranked.select(
         "product_key",

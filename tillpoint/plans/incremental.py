@@ -185,10 +185,10 @@ class IncrementalWarehouse:
 
         codes = new_clean.select("stock_code").distinct()
         new_codes = codes.join(pkeys, codes["stock_code"].eqNullSafe(pkeys["stock_code"]), "left_anti")
-        new_pkeys = _keyed(new_codes, [F.col("stock_code").asc_nulls_last()], "product_key", max_p)
+        new_pkeys = _keyed(new_codes, [("stock_code", True, True)], "product_key", max_p)
         custs = new_clean.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         new_custs = custs.join(ckeys, "customer_id", "left_anti")
-        new_ckeys = _keyed(new_custs, [F.col("customer_id").asc()], "customer_key", max_c)
+        new_ckeys = _keyed(new_custs, [("customer_id", True, True)], "customer_key", max_c)
 
         all_p = pkeys.unionByName(new_pkeys.select("product_key", "stock_code"))
         all_c = ckeys.unionByName(new_ckeys.select("customer_key", "customer_id"))
@@ -199,7 +199,7 @@ class IncrementalWarehouse:
             .join(c, new_clean["customer_id"] == c["_cid"], "left")
             .withColumn("date_key", date_key("invoice_date"))
         )
-        order = [F.col(x).asc_nulls_last() for x in FACT_ORDER_COLUMNS] + [F.col("_line_id").asc()]
+        order = [(x, True, True) for x in FACT_ORDER_COLUMNS] + [("_line_id", True, True)]
         fact = with_positions(lines_keyed, order, "_pos").crossJoin(F.broadcast(max_s))
         fact = fact.withColumn("sales_key", (F.col("_base") + F.col("_pos")).cast("bigint")).select(*FACT_COLUMNS)
 

@@ -63,17 +63,24 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         root = warehouse_location(spark, data_dir)
         fp = source_fingerprint(spark, lines_path(data_dir))
         result = _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp)
+        _known_builds[(spark.sparkContext.applicationId, root, fp)] = result.warehouse.build_id
         return result.summary
 
 
+# Committed builds found in this session, by (application, root, fingerprint).
+_known_builds: dict[tuple[str, str, str], str] = {}
+
+
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The stored warehouse of ``data_dir``, built first if no current build exists."""
     with _lock:
         root = warehouse_location(spark, data_dir)
         fp = source_fingerprint(spark, lines_path(data_dir))
-        build = latest_build(spark, root, fp)
+        memo = (spark.sparkContext.applicationId, root, fp)
+        build = _known_builds.get(memo) or latest_build(spark, root, fp)
         if build is None:
-            return _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp).warehouse
+            build = _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp).warehouse.build_id
+        _known_builds[memo] = build
         return Warehouse(spark, root, build)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,33 +33,16 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def source_fingerprint(spark: SparkSession, *paths: str) -> str:
     """Identity of the source files (path, size, modification time) as a hash.
 
-    Uses the file listing only; file contents are not read.
+    Reads file-system metadata only, through the Hadoop FileSystem of each path.
     """
-    listing = None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
     for p in paths:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(p)
-            .select("path", "length", "modificationTime")
-        )
-        listing = files if listing is None else listing.unionByName(files)
-    row = listing.agg(
-        F.sha2(
-            F.concat_ws(
-                "|",
-                F.sort_array(
-                    F.collect_list(
-                        F.concat_ws(
-                            ",",
-                            "path",
-                            F.col("length").cast("string"),
-                            F.col("modificationTime").cast("string"),
-                        )
-                    )
-                ),
-            ),
-            256,
-        ).alias("fp")
-    ).first()
-    return row["fp"] or ""
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()},{st.getLen()},{st.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(entries)).encode()).hexdigest()
