@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import money, money_sum, month_start, round_half_away, round_money
-from tillpoint.operators.ordering import ntile_of, rank_of, with_positions
+from tillpoint.operators.ordering import freeze, ntile_of, rank_of, with_positions
 
 
 def known_lines(fact: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def customer_value_ranking(fact: DataFrame, tiles: int = 10, n: int = 20) -> Dat
 
 def customer_value_ranking_all(fact: DataFrame, tiles: int = 10) -> DataFrame:
     """Rank, decile and share of every customer-country row."""
-    values = customer_value(fact).select("customer_id", "country", "orders", "lifetime_value")
+    values = freeze(customer_value(fact).select("customer_id", "country", "orders", "lifetime_value"))
     placed = with_positions(values, _VALUE_ORDER, "_pos", total_name="_n")
     ranked = rank_of(placed, ["lifetime_value"], "_pos", "value_rank")
     totals = values.agg(F.sum(money("lifetime_value")).cast("double").alias("_total"))
@@ -117,7 +117,7 @@ def customer_value_ranking_all(fact: DataFrame, tiles: int = 10) -> DataFrame:
 
 def top_decile_revenue_share(fact: DataFrame, tiles: int = 10) -> DataFrame:
     """Share of all customer value held by the best tenth of customer rows."""
-    values = customer_value(fact).select("customer_id", "country", "lifetime_value")
+    values = freeze(customer_value(fact).select("customer_id", "country", "lifetime_value"))
     placed = with_positions(values, _VALUE_ORDER, "_pos", total_name="_n")
     top_rows = F.ceil(F.col("_n") / F.lit(tiles))
     agg = placed.agg(

@@ -90,12 +90,14 @@ def fact_lines(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return joined.withColumn("date_key", date_key("invoice_date")).drop("_code", "_cid")
 
 
-# sales_key order: invoice time, then invoice number; the remaining fact
-# columns make the numbering reproducible, since rows still tied are equal.
+# sales_key order: invoice time, then invoice number; the remaining columns
+# make the numbering reproducible, since rows still tied are equal. Stock
+# code order is product key order (keys follow codes, the null code last), so
+# lines can be numbered before the dimension joins.
 FACT_ORDER_COLUMNS = [
     "invoice_date",
     "invoice_no",
-    "product_key",
+    "stock_code",
     "quantity",
     "unit_price",
     "customer_id",
@@ -105,15 +107,20 @@ FACT_ORDER_COLUMNS = [
 ]
 
 
-def number_fact(lines: DataFrame, line_id: str) -> DataFrame:
-    """Add sales_key 1..N in (invoice_date, invoice_no) order.
+def number_lines(clean: DataFrame, line_id: str) -> DataFrame:
+    """Add sales_key 1..N to cleaned lines in (invoice_date, invoice_no) order.
 
     ``line_id`` is a unique per-line id that ends the order, so range buckets
     stay balanced even when one invoice, or one group of equal lines, holds a
     large share of all lines.
     """
-    keyed = with_positions(lines, [*[(c, True, True) for c in FACT_ORDER_COLUMNS], (line_id, True, True)], "sales_key")
-    return keyed.select(
+    order = [*[(c, True, True) for c in FACT_ORDER_COLUMNS], (line_id, True, True)]
+    return with_positions(clean, order, "sales_key")
+
+
+def finish_fact(lines: DataFrame) -> DataFrame:
+    """Fact columns, in order, of keyed and numbered lines."""
+    return lines.select(
         "sales_key",
         "invoice_no",
         "product_key",
@@ -157,7 +164,7 @@ dim_customer AS (
     FROM cbest
 ),
 fact AS (
-    SELECT c.invoice_no, p.product_key, k.customer_key,
+    SELECT c.invoice_no, c.stock_code, p.product_key, k.customer_key,
            CAST(strftime(CAST(c.invoice_date AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
            c.invoice_date, c.customer_id, c.country, c.quantity, c.unit_price, c.revenue,
            c.is_cancellation
@@ -187,7 +194,7 @@ FROM (SELECT DISTINCT CAST(invoice_date AS DATE) AS full_date FROM cleaned WHERE
 )
 FACT_SALES_SQL = warehouse_sql(
     """SELECT CAST(row_number() OVER (ORDER BY invoice_date ASC NULLS LAST, invoice_no ASC NULLS LAST,
-           product_key ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
+           stock_code ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
            customer_id ASC NULLS LAST, country ASC NULLS LAST, revenue ASC NULLS LAST,
            is_cancellation ASC NULLS LAST) AS BIGINT) AS sales_key,
        invoice_no, product_key, customer_key, date_key, invoice_date, customer_id, country,

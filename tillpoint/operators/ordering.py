@@ -127,6 +127,19 @@ def with_positions(
     return numbered.drop("_bucket", "_offset", "_key")
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise a (small, aggregated) frame with a reliable checkpoint.
+
+    Used before ranking an aggregate, so that the several passes of
+    ``with_positions`` read the frozen rows instead of recomputing the
+    aggregate from the fact table.
+    """
+    from tillpoint.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     """SQL NTILE(tiles) from a 1-based position among ``total`` rows."""
     q = F.floor(total / F.lit(tiles))

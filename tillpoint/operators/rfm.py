@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import money, round_half_even
 from tillpoint.operators.customers import known_lines
-from tillpoint.operators.ordering import ntile_of, with_positions
+from tillpoint.operators.ordering import freeze, ntile_of, with_positions
 
 # Segment labels, in rule order (the first matching rule wins).
 SEGMENTS = [
@@ -61,15 +61,21 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
 
 
 def _score(df: DataFrame, order, name: str) -> DataFrame:
-    placed = with_positions(df, order + [("customer_id", True, True)], "_pos", total_name="_n")
-    return placed.withColumn(name, ntile_of(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
+    keyed = df.select("customer_id", *[c for c, _, _ in order])
+    placed = with_positions(keyed, order + [("customer_id", True, True)], "_pos", total_name="_n")
+    return placed.select("customer_id", ntile_of(F.col("_pos"), F.col("_n"), 5).alias(name))
 
 
 def score_rfm(df: DataFrame, monetary_col: str) -> DataFrame:
-    """Add r/f/m scores 1..5 (5 best) by recency desc, frequency asc, ``monetary_col`` asc."""
-    scored = _score(df, [("recency", False, True)], "r_score")
-    scored = _score(scored, [("frequency", True, True)], "f_score")
-    return _score(scored, [(monetary_col, True, True)], "m_score")
+    """Add r/f/m scores 1..5 (5 best) by recency desc, frequency asc, ``monetary_col`` asc.
+
+    Each score is placed independently from the same frozen rows and joined
+    back on customer_id.
+    """
+    r = _score(df, [("recency", False, True)], "r_score")
+    f = _score(df, [("frequency", True, True)], "f_score")
+    m = _score(df, [(monetary_col, True, True)], "m_score")
+    return df.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
 
 
 def segment_of(r, f, m):
@@ -87,7 +93,7 @@ def segment_of(r, f, m):
 
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """Scores on monetary rounded to 2 places, a three-digit code and a segment."""
-    base = rfm_exact(fact).withColumn("_m2", F.round("_monetary", 2))
+    base = freeze(rfm_exact(fact).withColumn("_m2", F.round("_monetary", 2)))
     scored = score_rfm(base, "_m2")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
@@ -105,7 +111,7 @@ def rfm_segments(fact: DataFrame) -> DataFrame:
 
 def customer_rfm_view(fact: DataFrame) -> DataFrame:
     """Every customer's unrounded metrics and scores (monetary scored unrounded)."""
-    scored = score_rfm(rfm_exact(fact), "_monetary")
+    scored = score_rfm(freeze(rfm_exact(fact)), "_monetary")
     return scored.select(
         "customer_id",
         "recency",

@@ -22,7 +22,7 @@ from tillpoint.functions import (
     round_half_away,
     round_money,
 )
-from tillpoint.operators.ordering import rank_of, with_positions
+from tillpoint.operators.ordering import freeze, rank_of, with_positions
 
 
 def sales_lines(fact: DataFrame) -> DataFrame:
@@ -115,8 +115,10 @@ def top_products(fact: DataFrame, products: DataFrame, n: int | None = 10) -> Da
 
 def top_products_all(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Every description with its revenue rank (1 + groups with higher rounded revenue)."""
-    groups = _by_description(fact, products).select(
-        "product", "units_sold", round_money(F.col("_rev"), 0).alias("revenue"), "customers"
+    groups = freeze(
+        _by_description(fact, products).select(
+            "product", "units_sold", round_money(F.col("_rev"), 0).alias("revenue"), "customers"
+        )
     )
     placed = with_positions(groups, [("revenue", False, True), ("product", True, True)], "_pos")
     ranked = rank_of(placed, ["revenue"], "_pos", "revenue_rank")
@@ -414,7 +416,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_scorecard(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Every product with sales, returns, return rate, revenue, buyers and revenue rank."""
-    perf = product_performance(fact, products)
+    perf = freeze(product_performance(fact, products))
     placed = with_positions(perf, [("_gross", False, True), ("product_key", True, True)], "_pos")
     ranked = rank_of(placed, ["_gross"], "_pos", "revenue_rank")
     return ranked.select(

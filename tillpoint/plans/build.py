@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators.cleaning import clean_invoice_lines
-from tillpoint.operators.dimensions import dim_customer, dim_date, dim_product, fact_lines, number_fact
+from tillpoint.operators.dimensions import dim_customer, dim_date, dim_product, fact_lines, finish_fact, number_lines
 from tillpoint.operators.quality import orphan_check
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.warehouse import (
@@ -42,7 +42,7 @@ def star_schema(clean: DataFrame) -> dict[str, DataFrame]:
     products = dim_product(staging)
     customers = dim_customer(staging)
     dates = dim_date(staging)
-    fact = number_fact(fact_lines(staging, products, customers), "_line_id")
+    fact = finish_fact(fact_lines(number_lines(staging, "_line_id"), products, customers))
     return {
         "dim_product": products,
         "dim_customer": customers,

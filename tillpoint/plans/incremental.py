@@ -194,14 +194,15 @@ class IncrementalWarehouse:
         all_c = ckeys.unionByName(new_ckeys.select("customer_key", "customer_id"))
         p = all_p.select("product_key", F.col("stock_code").alias("_code"))
         c = all_c.select("customer_key", F.col("customer_id").alias("_cid"))
-        lines_keyed = (
-            new_clean.join(p, new_clean["stock_code"] == p["_code"], "left")
-            .join(c, new_clean["customer_id"] == c["_cid"], "left")
+        order = [(x, True, True) for x in FACT_ORDER_COLUMNS] + [("_line_id", True, True)]
+        numbered = with_positions(new_clean, order, "_pos").crossJoin(F.broadcast(max_s))
+        numbered = numbered.withColumn("sales_key", (F.col("_base") + F.col("_pos")).cast("bigint"))
+        fact = (
+            numbered.join(p, numbered["stock_code"] == p["_code"], "left")
+            .join(c, numbered["customer_id"] == c["_cid"], "left")
             .withColumn("date_key", date_key("invoice_date"))
+            .select(*FACT_COLUMNS)
         )
-        order = [(x, True, True) for x in FACT_ORDER_COLUMNS] + [("_line_id", True, True)]
-        fact = with_positions(lines_keyed, order, "_pos").crossJoin(F.broadcast(max_s))
-        fact = fact.withColumn("sales_key", (F.col("_base") + F.col("_pos")).cast("bigint")).select(*FACT_COLUMNS)
 
         parts = {
             "clean_lines": new_clean.select(*CLEAN_COLUMNS),
