@@ -4,21 +4,18 @@ A window with no ``partitionBy`` runs in one task, which cannot hold the fact
 table or every customer at scale. ``with_positions`` numbers rows 1..N in a
 global order instead:
 
-1. the order is encoded as one ascending struct key (nulls-last flags, negated
-   descending numbers, timestamps as fixed-width text);
-2. a bounded sample of keys, sorted by Spark, gives the boundaries of about
-   ``buckets`` ordered ranges; they become literals, and each row's bucket is
-   found by a balanced decision tree of comparisons (log2(buckets) per row),
-   a pure function of the row, so every evaluation agrees without freezing
-   anything;
-3. rows are counted per bucket (a partial aggregate); the running sum of the
-   counts, one row per bucket, is broadcast as offsets;
-4. a row's position is its bucket's offset plus its row number within the
-   bucket (a window partitioned by bucket).
-
-The order must be total (its last columns identify a row), so no value,
-however common, fills one bucket. ``ntile_of`` reproduces SQL ``NTILE`` from
-positions, and ``rank_of`` gives rank with gaps.
+1. rows are split into ordered range buckets on the full sort key, whose last
+   component must be unique so that no value, however common, overloads one
+   bucket;
+2. the bucket assignment is frozen with a reliable checkpoint, because range
+   bounds come from a sample and two evaluations could disagree;
+3. each bucket is counted; the running sum of the counts (one row per bucket)
+   gives its offset, broadcast to all tasks;
+4. a row's position is its offset plus its place within the sorted bucket.
+
+Tiles and ranks are derived from positions: ``ntile_of`` reproduces SQL
+``NTILE`` (consecutive groups, sizes differing by at most one, larger first)
+and ``rank_of`` gives rank with gaps (1 + rows with a strictly better value).
 """
 
 from __future__ import annotations
@@ -27,68 +24,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Sample rows drawn per bucket to place the boundaries.
-_SAMPLE_PER_BUCKET = 40
+from tillpoint.session import checkpoint_dir
 
+_POSITION_MASK = (1 << 33) - 1
 
-def _c(name: str) -> Column:
-    return F.col(name)
 
-
-def order_key(df: DataFrame, order: Sequence[tuple[str, bool, bool]]) -> Column:
-    """An ascending struct key for ``order`` = [(column, ascending, nulls_last), ...]."""
-    fields = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for i, (name, ascending, nulls_last) in enumerate(order):
-        col, dtype = _c(name), types[name]
-        fields.append((col.isNull() if nulls_last else col.isNotNull()).alias(f"n{i}"))
-        if isinstance(dtype, T.TimestampNTZType):
-            value = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        elif isinstance(dtype, T.DateType):
-            value = F.unix_date(col)
-        elif isinstance(dtype, T.BooleanType):
-            value = col.cast("int")
+def sort_columns(order: Sequence[tuple[str, bool, bool]]) -> list[Column]:
+    """Sort expressions for [(column, ascending, nulls_last), ...]."""
+    out = []
+    for name, ascending, nulls_last in order:
+        c = F.col(name)
+        if ascending:
+            out.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
         else:
-            value = col
-        if not ascending:
-            if isinstance(dtype, (T.StringType, T.TimestampNTZType)):
-                raise ValueError(f"descending order on {name} ({dtype}) is not supported")
-            value = -value
-        fields.append(value.alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _literal(row, schema: T.StructType) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-
-
-def _bucket_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds <= key among bounds[lo:hi] plus lo, by binary search."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_tree(key, bounds, lo, mid)).otherwise(
-        _bucket_tree(key, bounds, mid + 1, hi)
-    )
-
-
-def _boundaries(keyed: DataFrame, rows: int, buckets: int) -> list:
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / max(rows, 1))
-    sample = keyed.select("_key") if fraction >= 1.0 else keyed.select("_key").sample(False, fraction, 17)
-    # At most about _SAMPLE_PER_BUCKET * buckets sorted keys reach the driver.
-    keys = [r["_key"] for r in sample.orderBy("_key").collect()]
-    if len(keys) <= 1:
-        return []
-    step = len(keys) / buckets
-    picked, last = [], None
-    for j in range(1, buckets):
-        k = keys[min(len(keys) - 1, int(j * step))]
-        if k != last:
-            picked.append(k)
-            last = k
-    return picked
+            out.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
+    return out
 
 
 def with_positions(
@@ -104,40 +55,33 @@ def with_positions(
     identify a row. If ``total_name`` is given, the row count N is added.
     """
     spark = df.sparkSession
-    nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_key", order_key(df, order))
-    rows = keyed.count()
-    key_schema = keyed.schema["_key"].dataType
-    bounds = [_literal(b, key_schema) for b in _boundaries(keyed, rows, nb)]
-    bucketed = keyed.withColumn("_bucket", _bucket_tree(F.col("_key"), bounds, 0, len(bounds)))
-
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    checkpoint_dir(spark)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = sort_columns(order)
+    frozen = df.repartitionByRange(n, *order).checkpoint(eager=True)
+
+    counts = (
+        frozen.select(F.spark_partition_id().alias("_bucket"))
+        .groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     # At most one row per bucket, so a single-partition window is bounded here.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        "_bucket",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
     )
-    within = Window.partitionBy("_bucket").orderBy("_key")
     numbered = (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+        frozen.sortWithinPartitions(*order)
+        .withColumn("_bucket", F.spark_partition_id())
+        .withColumn("_in_bucket", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, (F.col("_offset") + F.col("_in_bucket") + 1).cast("bigint"))
     )
     if total_name:
-        numbered = numbered.withColumn(total_name, F.lit(rows).cast("bigint"))
-    return numbered.drop("_bucket", "_offset", "_key")
-
-
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a (small, aggregated) frame with a reliable checkpoint.
-
-    Used before ranking an aggregate, so that the several passes of
-    ``with_positions`` read the frozen rows instead of recomputing the
-    aggregate from the fact table.
-    """
-    from tillpoint.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+        numbered = numbered.withColumn(total_name, F.col("_total").cast("bigint"))
+    return numbered.drop("_bucket", "_in_bucket", "_offset", "_total")
 
 
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:

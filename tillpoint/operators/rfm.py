@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import money, round_half_even
 from tillpoint.operators.customers import known_lines
-from tillpoint.operators.ordering import freeze, ntile_of, with_positions
+from tillpoint.operators.ordering import ntile_of, with_positions
 
 # Segment labels, in rule order (the first matching rule wins).
 SEGMENTS = [
@@ -69,8 +69,8 @@ def _score(df: DataFrame, order, name: str) -> DataFrame:
 def score_rfm(df: DataFrame, monetary_col: str) -> DataFrame:
     """Add r/f/m scores 1..5 (5 best) by recency desc, frequency asc, ``monetary_col`` asc.
 
-    Each score is placed independently from the same frozen rows and joined
-    back on customer_id.
+    Each score is placed independently from narrow (customer, measure) rows
+    and joined back on customer_id.
     """
     r = _score(df, [("recency", False, True)], "r_score")
     f = _score(df, [("frequency", True, True)], "f_score")
@@ -93,7 +93,7 @@ def segment_of(r, f, m):
 
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """Scores on monetary rounded to 2 places, a three-digit code and a segment."""
-    base = freeze(rfm_exact(fact).withColumn("_m2", F.round("_monetary", 2)))
+    base = rfm_exact(fact).withColumn("_m2", F.round("_monetary", 2))
     scored = score_rfm(base, "_m2")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
@@ -111,7 +111,7 @@ def rfm_segments(fact: DataFrame) -> DataFrame:
 
 def customer_rfm_view(fact: DataFrame) -> DataFrame:
     """Every customer's unrounded metrics and scores (monetary scored unrounded)."""
-    scored = score_rfm(freeze(rfm_exact(fact)), "_monetary")
+    scored = score_rfm(rfm_exact(fact), "_monetary")
     return scored.select(
         "customer_id",
         "recency",
