@@ -151,11 +151,15 @@ class IncrementalWarehouse:
         """Start from a full build of ``raw`` (no-op when already started)."""
         if self.initialized():
             return
-        build = build_from_clean(clean_invoice_lines(raw), f"{self.root}/base", kind="base").warehouse
-        clean = build_clean = clean_invoice_lines(raw)
         folder = f"{self.root}/init/{new_build_id()}"
+        # Clean once: the stored cleaned lines feed the build and every count,
+        # so the raw table is not cleaned again for each derived part.
+        clean_invoice_lines(raw).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(
+            f"{folder}/clean_lines"
+        )
+        clean = self.spark.read.parquet(f"{folder}/clean_lines")
+        build = build_from_clean(clean, f"{self.root}/base", kind="base").warehouse
         parts = {
-            "clean_lines": build_clean.select(*CLEAN_COLUMNS),
             "line_ids": line_identity(drop_exact_duplicates(raw)).select("line_id"),
             "product_counts": clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
             "customer_counts": clean.where(F.col("customer_id").isNotNull())
@@ -165,7 +169,7 @@ class IncrementalWarehouse:
             "customer_keys": build.table("dim_customer").select("customer_key", "customer_id"),
             "fact_sales": build.table("fact_sales"),
         }
-        for name in _PARTS:
+        for name in _PARTS[1:]:
             parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
         self._commit("init", folder, 0, fingerprint=fingerprint)
 
