@@ -60,3 +60,41 @@ def test_batch_audit_counts_repeats(spark):
     assert (audit[1].messages, audit[1].repeats, audit[1].kept_lines) == (2, 1, 1)
     assert (audit[2].repeats, audit[2].cancellations) == (1, 1)
     assert audit[3].new_lines == 2
+
+
+def _state(wh):
+    return (
+        _bag(wh.clean_lines()),
+        sorted(tuple(r) for r in wh.fact_sales().collect()),
+        sorted(tuple(r) for r in wh.dim_product().collect()),
+        sorted(tuple(r) for r in wh.dim_customer().collect()),
+    )
+
+
+def test_compaction_keeps_the_state_and_later_merges_continue(spark, scratch):
+    base = raw_lines(spark, BASE)
+    arr = arrivals(spark, DELIVERED)
+    wh = IncrementalWarehouse(spark, f"{scratch}/inc")
+    wh.initialize(base)
+    assert not wh.compact()  # only the starting folder: nothing to do
+    wh.apply_batches(arr, through=1)
+    wh.apply_batches(arr, through=2)
+    before = _state(wh)
+    first_fact = sorted(tuple(r) for r in wh.initial_fact().collect())
+
+    assert wh.compact()
+    assert len(wh._folders()) == 1
+    assert _state(wh) == before
+    assert wh.last_batch() == 2
+    counts = wh.part("product_counts")
+    assert counts.count() == counts.select("stock_code", "description").distinct().count()
+    assert sorted(tuple(r) for r in wh.initial_fact().collect()) == first_fact
+
+    # The last batch merges on top of the compacted folder as usual.
+    assert wh.apply_batches(arr) == 3
+    union = base.unionByName(arr.select(*LINE_COLUMNS))
+    assert _bag(wh.clean_lines()) == _bag(clean_invoice_lines(union))
+    keys = sorted(r.sales_key for r in wh.fact_sales().collect())
+    assert keys == list(range(1, len(keys) + 1))
+    prods = dict((r.stock_code, r.product_key) for r in wh.dim_product().collect())
+    assert prods["C"] == 4 and prods[None] == 5

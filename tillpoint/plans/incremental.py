@@ -6,9 +6,13 @@ State lives under one root folder:
   lines, the identities of every raw line loaded, (code, description) and
   (customer, country) line counts, and the build's dimensions and fact;
 * ``merges/<id>``: one folder per merge with only what that merge adds;
+* ``compacted/<id>``: the whole live state rewritten into one folder by
+  ``compact``, with the line counts summed per key;
 * ``_progress``: an append-only log; a merge counts once its row, naming its
   folder and the last batch it applied, is appended. Folders without a row
   are ignored, so a merge stopped half-way leaves no trace and is redone.
+  The state is the folder of the newest ``compact`` row (or the ``init``
+  folder) plus every folder committed after it.
 
 A merge takes every pending batch (batch_no above the last applied one,
 optionally up to a limit) in batch_no order, drops lines already loaded
@@ -98,7 +102,12 @@ class IncrementalWarehouse:
     # state -------------------------------------------------------------------
 
     def _folders(self) -> list[str]:
-        return [r["folder"] for r in self.progress()]
+        rows = self.progress()
+        start = max((i for i, r in enumerate(rows) if r["kind"] == "compact"), default=0)
+        return [r["folder"] for r in rows[start:]]
+
+    def _init_folder(self) -> str:
+        return next(r["folder"] for r in self.progress() if r["kind"] == "init")
 
     def part(self, name: str) -> DataFrame:
         """Union of one state part over every committed folder."""
@@ -112,10 +121,10 @@ class IncrementalWarehouse:
         return self.part("clean_lines")
 
     def initial_clean_lines(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._folders()[0]}/clean_lines")
+        return self.spark.read.parquet(f"{self._init_folder()}/clean_lines")
 
     def initial_fact(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._folders()[0]}/fact_sales")
+        return self.spark.read.parquet(f"{self._init_folder()}/fact_sales")
 
     def fact_sales(self) -> DataFrame:
         return self.part("fact_sales")
@@ -222,6 +231,30 @@ class IncrementalWarehouse:
         folder = self._write(parts)
         self._commit("merge", folder, last_batch, stream_batch)
 
+    def compact(self) -> bool:
+        """Rewrite the live state into one folder; False when it already is one.
+
+        Each merge adds a folder of small files, and every read and merge
+        opens them all. Compaction unions each part once, sums the line
+        counts per (key, value) and writes the result as one new folder that
+        the next progress row makes current. Keys, lines and the applied
+        batches are unchanged; a compaction stopped before its row is
+        appended is ignored like a stopped merge.
+        """
+        if len(self._folders()) <= 1:
+            return False
+        parts = {name: self.part(name) for name in _PARTS}
+        for name, key, attr in (
+            ("product_counts", "stock_code", "description"),
+            ("customer_counts", "customer_id", "country"),
+        ):
+            parts[name] = parts[name].groupBy(key, attr).agg(F.sum("n").alias("n"))
+        folder = f"{self.root}/compacted/{new_build_id()}"
+        for name in _PARTS:
+            parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+        self._commit("compact", folder, self.last_batch() or 0)
+        return True
+
     def apply_batches(self, arrivals: DataFrame, through: int | None = None) -> int:
         """Merge every pending batch (up to ``through``) in batch_no order; returns the last applied."""
         done = self.last_batch() or 0
