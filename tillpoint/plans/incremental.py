@@ -38,7 +38,7 @@ from tillpoint.operators.ordering import with_positions
 from tillpoint.plans.build import build_from_clean, stage
 from tillpoint.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LINE_COLUMNS
 from tillpoint.session import checkpoint_dir
-from tillpoint.sources.warehouse import new_build_id
+from tillpoint.sources.warehouse import new_build_id, read_log
 
 _PROGRESS_SCHEMA = T.StructType(
     [
@@ -76,11 +76,8 @@ class IncrementalWarehouse:
     # progress log ------------------------------------------------------------
 
     def progress(self) -> list:
-        try:
-            log = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
-            return sorted(log.collect(), key=lambda r: r["seq"])
-        except Exception:
-            return []
+        log = read_log(self.spark, f"{self.root}/_progress", _PROGRESS_SCHEMA)
+        return [] if log is None else sorted(log.collect(), key=lambda r: r["seq"])
 
     def _commit(self, kind, folder, last_batch, stream_batch=None, fingerprint=""):
         seq = len(self.progress())

@@ -13,6 +13,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,20 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """An append-only log table, or None when it has not been written yet.
+
+    Only a missing folder means "empty"; any other read error is raised, so a
+    passing storage fault is never mistaken for a fresh start.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_build_id() -> str:
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -83,9 +98,8 @@ def commit_build(
 
 def latest_build(spark: SparkSession, root: str, fingerprint: str | None = None) -> str | None:
     """build_id of the newest committed build (matching ``fingerprint`` if given)."""
-    try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
-    except Exception:
+    manifest = read_log(spark, f"{root}/_manifest", _MANIFEST_SCHEMA)
+    if manifest is None:
         return None
     if fingerprint is not None:
         manifest = manifest.where(F.col("fingerprint") == fingerprint)

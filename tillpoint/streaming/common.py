@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.schemas import ARRIVAL_SCHEMA
-from tillpoint.sources.warehouse import new_build_id
+from tillpoint.sources.warehouse import new_build_id, read_log
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -51,10 +51,7 @@ class VersionedTable:
         self.keys = keys
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return read_log(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
 
     def committed(self) -> dict[int, str]:
         log = self._log()
