@@ -6,7 +6,8 @@ no line is ever too late), cleaned, and appended to a Parquet folder by the
 file sink, which with its checkpoint writes every line exactly once across
 restarts. Downstream jobs read that folder as a stream and keep small
 versioned tables current with ``foreachBatch``, recomputing only the keys a
-micro-batch touched.
+micro-batch touched. The folder is partitioned by ``sale_month``, so a
+recomputation of some months reads only their folders.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from tillpoint.plans.incremental import IncrementalWarehouse, line_identity
 from tillpoint.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA, LINE_COLUMNS
 from tillpoint.streaming.common import VersionedTable, read_arrivals_stream
 
-_CLEAN_STORE_SCHEMA = T.StructType(CLEAN_LINE_SCHEMA.fields + [T.StructField("line_id", T.StringType())])
+_CLEAN_STORE_SCHEMA = T.StructType(
+    CLEAN_LINE_SCHEMA.fields
+    + [T.StructField("line_id", T.StringType()), T.StructField("sale_month", T.DateType())]
+)
 
 
 def clean_stream(spark: SparkSession, arrivals_path: str, root: str) -> str:
@@ -28,9 +32,10 @@ def clean_stream(spark: SparkSession, arrivals_path: str, root: str) -> str:
     out, ck = f"{root}/clean_lines", f"{root}/_checkpoints/clean_lines"
     src = read_arrivals_stream(spark, arrivals_path)
     deduped = line_identity(src.select(*LINE_COLUMNS)).dropDuplicates(["line_id"])
-    cleaned = _clean_keep_id(deduped)
+    cleaned = _clean_keep_id(deduped).withColumn("sale_month", month_start("invoice_date"))
     q = (
         cleaned.writeStream.format("parquet")
+        .partitionBy("sale_month")
         .option("path", out)
         .option("checkpointLocation", ck)
         .outputMode("append")
@@ -58,8 +63,12 @@ def _clean_keep_id(df: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS, "line_id")
 
 
-def read_clean_store(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
+def read_clean_store(spark: SparkSession, folder: str, months: list | None = None) -> DataFrame:
+    """Stored clean lines with their identity; only ``months`` (partition pruning) if given."""
+    store = spark.read.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
+    if months is not None:
+        store = store.where(F.col("sale_month").isin(months))
+    return store.select(*CLEAN_COLUMNS, "line_id")
 
 
 def _downstream(spark: SparkSession, folder: str, ck: str, handler) -> None:
@@ -97,13 +106,12 @@ def streaming_monthly_revenue(spark: SparkSession, arrivals_path: str, root: str
     table = VersionedTable(spark, f"{root}/monthly_revenue", ["month_start"])
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(~F.col("is_cancellation")).select(
-            month_start("invoice_date").alias("month_start")
-        ).distinct()
-        lines = read_clean_store(spark, folder).withColumn("_m", month_start("invoice_date"))
-        # Recompute only the touched months (a bounded set of calendar months).
-        affected = lines.join(F.broadcast(touched), lines["_m"] == touched["month_start"], "left_semi")
-        table.write(batch_id, _monthly(affected))
+        touched = batch.where(~F.col("is_cancellation") & F.col("sale_month").isNotNull())
+        # Calendar months a micro-batch touched: a bounded list, taken to the
+        # driver so the re-read prunes to those partition folders.
+        months = [r[0] for r in touched.select("sale_month").distinct().collect()]
+        if months:
+            table.write(batch_id, _monthly(read_clean_store(spark, folder, months)))
 
     _downstream(spark, folder, f"{root}/_checkpoints/monthly_revenue", handler)
     out = table.read()
