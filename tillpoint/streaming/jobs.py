@@ -172,11 +172,16 @@ def streaming_customer_activity(
     """Per customer: orders, revenue, first and last purchase, kept current per micro-batch.
 
     State starts from the cleaned loaded lines; arrivals already among them
-    (by raw line identity) are not counted twice.
+    (by raw line identity) are not counted twice. The loaded lines are cleaned
+    once and stored (committed like a table version), so a micro-batch reads
+    them instead of de-duplicating the raw table again.
     """
     from tillpoint.operators.cleaning import drop_exact_duplicates
 
-    base = _clean_keep_id(line_identity(drop_exact_duplicates(raw)))
+    loaded = VersionedTable(spark, f"{root}/loaded_lines", ["line_id"])
+    if not loaded.committed():
+        loaded.write(-1, _clean_keep_id(line_identity(drop_exact_duplicates(raw))))
+    base = spark.read.parquet(loaded.committed()[-1]).select(*CLEAN_COLUMNS, "line_id")
     base_ids = base.select("line_id")
     folder = clean_stream(spark, arrivals_path, root)
     table = VersionedTable(spark, f"{root}/customer_activity", ["customer_id"])
