@@ -182,7 +182,6 @@ def streaming_customer_activity(
     if not loaded.committed():
         loaded.write(-1, _clean_keep_id(line_identity(drop_exact_duplicates(raw))))
     base = spark.read.parquet(loaded.committed()[-1]).select(*CLEAN_COLUMNS, "line_id")
-    base_ids = base.select("line_id")
     folder = clean_stream(spark, arrivals_path, root)
     table = VersionedTable(spark, f"{root}/customer_activity", ["customer_id"])
     if not table.committed():
@@ -190,10 +189,13 @@ def streaming_customer_activity(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        streamed = read_clean_store(spark, folder).join(base_ids, "line_id", "left_anti")
-        lines = base.unionByName(streamed)
-        affected = lines.join(touched, "customer_id", "left_semi")
-        table.write(batch_id, _activity(affected))
+        # Narrow both sides to the touched customers before removing streamed
+        # copies of loaded lines: a line's identity includes its customer, so
+        # every loaded copy is among the narrowed loaded lines.
+        loaded_lines = base.join(touched, "customer_id", "left_semi")
+        streamed = read_clean_store(spark, folder).join(touched, "customer_id", "left_semi")
+        fresh = streamed.join(loaded_lines.select("line_id"), "line_id", "left_anti")
+        table.write(batch_id, _activity(loaded_lines.unionByName(fresh)))
 
     _downstream(spark, folder, f"{root}/_checkpoints/customer_activity", handler)
     return table.read()
