@@ -16,10 +16,10 @@ State lives under one root folder:
 
 A merge takes every pending batch (batch_no above the last applied one,
 optionally up to a limit) in batch_no order, drops lines already loaded
-(compared by a SHA-256 identity of the eight raw columns, null distinct from
-empty), cleans the rest and appends new fact rows. Existing surrogate keys
-never change; new codes and customers get the next keys in ascending order;
-new sales keys lie above every existing one. Dimension attributes are the
+(compared by a binary SHA-256 identity of the eight raw columns, null
+distinct from empty), cleans the rest and appends new fact rows. Existing
+surrogate keys never change; new codes and customers get the next keys in
+ascending order; new sales keys lie above every existing one. Dimension attributes are the
 most frequent value over all lines, from the accumulated counts.
 """
 
@@ -64,8 +64,12 @@ _PARTS = (
 
 
 def line_identity(df: DataFrame) -> DataFrame:
-    """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '')."""
-    return df.withColumn("line_id", F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
+    """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '').
+
+    Kept as the 32 raw digest bytes rather than 64 hex characters: the set of
+    loaded identities grows with every load and is shuffled by each merge.
+    """
+    return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256)))
 
 
 class IncrementalWarehouse:

@@ -23,7 +23,7 @@ from tillpoint.streaming.common import VersionedTable, read_arrivals_stream
 
 _CLEAN_STORE_SCHEMA = T.StructType(
     CLEAN_LINE_SCHEMA.fields
-    + [T.StructField("line_id", T.StringType()), T.StructField("sale_month", T.DateType())]
+    + [T.StructField("line_id", T.BinaryType()), T.StructField("sale_month", T.DateType())]
 )
 
 
