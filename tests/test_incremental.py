@@ -98,3 +98,20 @@ def test_compaction_keeps_the_state_and_later_merges_continue(spark, scratch):
     assert keys == list(range(1, len(keys) + 1))
     prods = dict((r.stock_code, r.product_key) for r in wh.dim_product().collect())
     assert prods["C"] == 4 and prods[None] == 5
+
+
+def test_unreadable_progress_log_is_an_error_not_a_fresh_start(spark, scratch):
+    import os
+
+    import pytest
+
+    wh = IncrementalWarehouse(spark, f"{scratch}/inc")
+    assert wh.progress() == []  # no log folder yet: a fresh start
+    os.makedirs(f"{scratch}/inc/_progress")
+    # Made up for the test: a damaged log file.
+    with open(f"{scratch}/inc/_progress/part-00000.parquet", "wb") as f:
+        f.write(b"not a parquet file")
+    with pytest.raises(Exception):
+        wh.progress()
+    with pytest.raises(Exception):
+        wh.initialize(raw_lines(spark, BASE))
