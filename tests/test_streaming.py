@@ -39,3 +39,20 @@ def test_fact_stream_adds_only_new_lines(spark, scratch):
     assert min(r.sales_key for r in facts.collect()) > len(BASE)
     again = streaming.streaming_fact_sales(spark, raw_lines(spark, BASE), path, f"{scratch}/f")
     assert again.count() == 4
+
+
+def test_stored_clean_lines_prune_by_month(spark, scratch):
+    import datetime
+
+    path = f"{scratch}/arrivals"
+    arrivals(spark, DELIVERED).write.parquet(path)
+    folder = streaming.clean_stream(spark, path, f"{scratch}/p")
+    january = streaming.read_clean_store(spark, folder, [datetime.date(2024, 1, 1)])
+    plan = january._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "PartitionFilters: [" in scan and "sale_month" in scan.split("PartitionFilters: [")[1]
+    assert sorted(r.invoice_no for r in january.collect()) == ["3", "5", "5"]
+    earlier = streaming.read_clean_store(spark, folder, [datetime.date(2023, 1, 1)])
+    assert sorted(r.invoice_no for r in earlier.collect()) == ["1", "C4"]
+    # Six messages, five distinct lines: the repeated one is stored once.
+    assert streaming.read_clean_store(spark, folder).count() == 5
