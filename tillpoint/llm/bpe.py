@@ -22,17 +22,19 @@ from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpoint.llm.tasks import with_columns
 
 # The byte-level pre-tokenizer's public split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 DECODE_CHUNK = 1 << 16
 _NO_MERGE = 1 << 62
 _SHIFT = 24
+_ID_MASK = (1 << _SHIFT) - 1
+# White space as the split pattern sees it; str.isspace() also counts U+001C to U+001F.
+_SPACES = frozenset(c for c in map(chr, range(0x3001)) if regex.match(r"\s", c))
 
 
 def byte_symbols() -> dict[str, int]:
@@ -55,7 +57,7 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
+        if not word or word[0] in _SPACES:
             raise _NotAtWordStart
         ids = self.encode(" " + word)
         if len(word) <= CACHED_LENGTH:
@@ -114,33 +116,31 @@ class ByteBpe:
         first_part: dict[int, int] = {}
         lost: dict[int, int] = {}
         for key, value in sorted(self.merges.items(), key=lambda kv: kv[1]):
-            left, right = key >> _SHIFT, key & ((1 << _SHIFT) - 1)
+            left, right = key >> _SHIFT, key & _ID_MASK
             before, start = 0, right
             while start is not None:
                 before = max(before, lost.get(start, 0))
                 start = first_part.get(start)
             lost[left] = max(lost.get(left, 0), before + len(self.token_bytes[left]))
-            first_part.setdefault(value & ((1 << _SHIFT) - 1), left)
+            first_part.setdefault(value & _ID_MASK, left)
         return max(lost.values(), default=0)
 
     def _merged(self, ids: list[int]) -> list[int]:
-        """Apply the merge list to one bounded run of byte ids."""
-        merges = self.merges
-        while len(ids) > 1:
-            found = [merges.get(a << _SHIFT | b, _NO_MERGE) for a, b in zip(ids, ids[1:])]
-            best = min(found)
+        """Apply the merge list to one bounded run of byte ids, leftmost first."""
+        found = self.merges.get
+        ranks = [found(a << _SHIFT | b, _NO_MERGE) for a, b in zip(ids, ids[1:])]
+        while ranks:
+            best = min(ranks)
             if best == _NO_MERGE:
                 break
-            new, at, out, done = best & ((1 << _SHIFT) - 1), found.index(best), [], 0
-            while True:
-                out += ids[done:at]
-                out.append(new)
-                done = at + 2
-                try:
-                    at = found.index(best, done)
-                except ValueError:
-                    break
-            ids = out + ids[done:]
+            at = ranks.index(best)
+            new = best & _ID_MASK
+            ids[at : at + 2] = [new]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = found(ids[at - 1] << _SHIFT | new, _NO_MERGE)
+            if at < len(ranks):
+                ranks[at] = found(new << _SHIFT | ids[at + 1], _NO_MERGE)
         return ids
 
     def stream(self, word: bytes) -> Iterator[list[int]]:
@@ -211,13 +211,7 @@ def read_spec(path: str) -> bytes:
         return f.read()
 
 
-ENCODED = StructType(
-    [
-        StructField("n_tokens", LongType()),
-        StructField("ids_sha256", StringType()),
-        StructField("decoded_sha256", StringType()),
-    ]
-)
+ENCODED = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
 def encoded_digests(docs: DataFrame, tokenizer_file: str, text: str = "text", carry=None) -> DataFrame:
@@ -252,7 +246,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", c
         bpe = codec(spec.value)
         return lambda rows: ((bpe.encode(value or ""),) for (value,) in rows)
 
-    return with_columns(docs, [text], StructType.fromDDL("token_ids binary"), start, carry)
+    return with_columns(docs, [text], "token_ids binary", start, carry)
 
 
 def decode_documents(tokens: DataFrame, tokenizer_file: str, ids: str = "token_ids", carry=None) -> DataFrame:
@@ -263,4 +257,4 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str, ids: str = "token_i
         bpe = codec(spec.value)
         return lambda rows: (("".join(bpe.decode(value or b"")),) for (value,) in rows)
 
-    return with_columns(tokens, [ids], StructType.fromDDL("decoded_text string"), start, carry)
+    return with_columns(tokens, [ids], "decoded_text string", start, carry)

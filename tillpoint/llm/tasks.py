@@ -33,17 +33,18 @@ def row_buckets(df: DataFrame, rows_each: int) -> int:
 def with_columns(
     df: DataFrame,
     inputs: Sequence[str],
-    new: StructType,
+    new: str,
     start: Callable[[], Callable[[Iterator[tuple]], Rows]],
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the columns of ``new``, computed in Python from ``inputs``.
+    """Add the columns of the schema ``new``, computed in Python from ``inputs``.
 
     ``start()`` is called once per task and returns a function that takes an
     iterator of input tuples of one batch and yields one tuple per row, in
     order. ``carry`` names the columns to keep (all by default); a kept column
     with the name of a new one is replaced.
     """
+    new = StructType.fromDDL(new)
     taken = {f.name.lower() for f in new}
     carry = [c for c in (df.columns if carry is None else carry) if c.lower() not in taken]
     needed = list(dict.fromkeys([*carry, *inputs]))
