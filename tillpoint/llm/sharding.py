@@ -7,8 +7,9 @@ Neighbours are counted per shard before anything is joined, so a group costs
 at most one row per shard, however many documents it has. A group larger than
 a shard is treated as several, of which all but one would fill a shard.
 
-An exact pass follows. Rows are numbered within their shard, documents without
-links last, and what exceeds the quota fills the gaps of other shards.
+An exact pass follows. Rows are numbered within their shard, large groups first
+and documents without links last, and what exceeds the quota fills the gaps of
+other shards.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def _chance(*keys) -> Column:
 
 
 def propagate(members: DataFrame, capacity: int, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """The shard that each block of linked documents settles in.
+    """The shard, ``target``, that each block of linked documents settles in, and its ``rows``.
 
     ``members`` has the block's columns and each document's present ``shard``.
     """
@@ -68,7 +69,7 @@ def propagate(members: DataFrame, capacity: int, shards: int, rounds: int = ROUN
         votes = frozen(votes.join(settled.select(_BLOCK), _BLOCK, "left_anti"))
         if votes.isEmpty():
             break
-    return settled.drop("rows")
+    return settled
 
 
 def even_out(rows: DataFrame, order: list[str], shards: int) -> DataFrame:
@@ -120,7 +121,8 @@ def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     )
     capacity = max(1, rows.count() // shards)
     same_text = _BLOCK[:-1]
-    groups = rows.where("NOT _alone").groupBy(*same_text).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    # Stored first, so that Spark can split a hot text in the join that follows.
+    groups = frozen(rows.where("NOT _alone").groupBy(*same_text).agg(F.count("*").alias("_copies")).where("_copies > 1"))
     part = F.floor(_chance(key, F.lit("part")) * F.col("_copies") / capacity)
     split = frozen(
         rows.join(groups, same_text, "left").withColumn(
@@ -129,9 +131,9 @@ def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     )
     settled = propagate(split.where("_part IS NOT NULL"), capacity, shards)
     moved = split.join(settled, _BLOCK, "left").select(
-        key, "size", "text_crc32", "_text", "_part", F.coalesce("target", "shard").alias("shard"), F.col("_part").isNull().alias("_single")
+        key, "size", "text_crc32", "_text", "_part", F.coalesce("target", "shard").alias("shard"), (-F.coalesce("rows", F.lit(0))).alias("_linked")
     )
-    return even_out(frozen(moved), ["_single", "_text", "_part", key], shards).select(
+    return even_out(frozen(moved), ["_linked", "_text", "_part", key], shards).select(
         key,
         "size",
         "text_crc32",
