@@ -190,7 +190,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     routed = entries.drop("_x", "_y").mapInArrow(route, f"{columns}, leaves array<bigint>")
     in_leaf = routed.withColumns({"leaf": F.explode("leaves"), "size": F.size("vector")})
     group = ["label", "size", "leaf"]
-    blocks = in_leaf.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = frozen(in_leaf.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     dealt = in_leaf.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -198,6 +198,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     )
     found = frozen(
         dealt.withColumn("pair", F.explode(others))
+        .repartition(*group, "pair")  # else all blocks of a leaf stay in the task that joined them
         .groupBy(*group, "pair")
         .applyInArrow(compare_leaf, "id bigint, links bigint, low bigint")
     )
