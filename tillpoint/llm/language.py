@@ -31,7 +31,7 @@ BUCKET_BITS = 15
 SMOOTHING = 0.1
 # A language uses a script if it writes at least this share of its letters in it.
 SCRIPT_SHARE = 0.01
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 # First code point of each range and its script; 0 stands for everything else.
 SCRIPTS = [
