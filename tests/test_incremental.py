@@ -1,12 +1,14 @@
 """Incremental merges: same lines as one cleaning of everything, stable keys, restartable."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.helpers import arrivals, raw_lines, rows
-from tillpoint.operators.cleaning import clean_invoice_lines
+from tillpoint.operators.cleaning import clean_invoice_lines, drop_exact_duplicates
 from tillpoint.operators.feed import batch_audit
-from tillpoint.plans.incremental import IncrementalWarehouse
-from tillpoint.schemas import CLEAN_COLUMNS, LINE_COLUMNS
+from tillpoint.plans.incremental import IncrementalWarehouse, line_identity
+from tillpoint.schemas import CLEAN_COLUMNS, LINE_COLUMNS, RAW_LINE_SCHEMA
 
 BASE = [
     ("1", "B", "BOWL", 2, "2023-01-05 10:00", 3.0, 10, "Norway"),
@@ -55,6 +57,36 @@ def test_merge_equals_one_cleaning_and_survives_a_stop(spark, scratch):
     assert fact.where(F.col("product_key").isNull()).count() == 1
 
 
+def test_line_identity_agrees_with_exact_duplicates(spark):
+    line = dict(invoice_no="1", stock_code="", description="X", quantity=1, unit_price=0.0, customer_id=None, country="A")
+    day = dt.datetime(2023, 1, 5, 10, 0)
+    variants = [
+        line | {"invoice_date": day},
+        line | {"invoice_date": day, "unit_price": -0.0},
+        line | {"invoice_date": day.replace(microsecond=1)},
+        line | {"invoice_date": day.replace(microsecond=2)},
+        line | {"invoice_date": day, "stock_code": None},
+        line | {"invoice_date": day, "unit_price": None},
+    ]
+    lines = spark.createDataFrame([tuple(v[c] for c in LINE_COLUMNS) for v in variants], RAW_LINE_SCHEMA)
+    assert line_identity(lines).select("line_id").distinct().count() == drop_exact_duplicates(lines).count() == 5
+
+
+def test_a_step_taken_by_another_process_counts_once(spark, scratch):
+    base, arr = raw_lines(spark, BASE), arrivals(spark, DELIVERED)
+    first, second = (IncrementalWarehouse(spark, f"{scratch}/inc") for _ in range(2))
+    first.initialize(base)
+    # The second one saw an empty log and comes late with its own starting point.
+    assert not second._commit(0, "init", f"{scratch}/never-read", 0)
+    lines = arr.where("batch_no = 1").select(*LINE_COLUMNS)
+    stale = len(second.progress())
+    assert first.merge_lines(lines, 1)
+    assert not second._commit(stale, "merge", f"{scratch}/never-read", 1)
+    assert second.apply_batches(arr) == 3
+    union = base.unionByName(arr.select(*LINE_COLUMNS))
+    assert _bag(first.clean_lines()) == _bag(clean_invoice_lines(union))
+
+
 def test_batch_audit_counts_repeats(spark):
     audit = {r.batch_no: r for r in batch_audit(raw_lines(spark, BASE), arrivals(spark, DELIVERED)).collect()}
     assert (audit[1].messages, audit[1].repeats, audit[1].kept_lines) == (2, 1, 1)
@@ -107,9 +139,9 @@ def test_unreadable_progress_log_is_an_error_not_a_fresh_start(spark, scratch):
 
     wh = IncrementalWarehouse(spark, f"{scratch}/inc")
     assert wh.progress() == []  # no log folder yet: a fresh start
-    os.makedirs(f"{scratch}/inc/_progress")
+    os.makedirs(f"{scratch}/inc/_progress/entry-000000000")
     # Made up for the test: a damaged log file.
-    with open(f"{scratch}/inc/_progress/part-00000.parquet", "wb") as f:
+    with open(f"{scratch}/inc/_progress/entry-000000000/part-00000.parquet", "wb") as f:
         f.write(b"not a parquet file")
     with pytest.raises(Exception):
         wh.progress()

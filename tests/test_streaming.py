@@ -1,5 +1,7 @@
 """Streams end where a batch cleaning of all delivered lines ends, across restarts."""
 
+import os
+
 from tests.helpers import arrivals, rows
 from tests.test_incremental import BASE, DELIVERED
 from tests.helpers import raw_lines
@@ -31,6 +33,23 @@ def test_monthly_and_hourly_streams(spark, scratch):
     assert hourly == [("Denmark", 1), ("Finland", 2), ("Norway", 1)]
 
 
+def test_hourly_stream_restarts_between_its_two_commits(spark, scratch):
+    path = f"{scratch}/arrivals"
+    arrivals(spark, DELIVERED).write.parquet(path)
+    before = sorted(streaming.streaming_hourly_country_revenue(spark, path, f"{scratch}/h").collect())
+    # As if stopped after the table's commit and before the stream's own.
+    commits = f"{scratch}/h/_checkpoints/hourly_country/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    arrivals(spark, [(9, 4, ("9", "D", "DISH", 2, "2023-01-05 10:30", 5.0, 10, "Norway"))]).write.mode("append").parquet(path)
+    after = sorted(streaming.streaming_hourly_country_revenue(spark, path, f"{scratch}/h").collect())
+    changed = [r for r in after if r not in before]
+    assert [(r.country, r.lines, r.revenue) for r in changed] == [("Norway", 2, 16.0)]
+    assert len(after) == len(before)
+
+
 def test_fact_stream_adds_only_new_lines(spark, scratch):
     path = f"{scratch}/arrivals"
     arrivals(spark, DELIVERED).write.parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import money, round_half_even
 from tillpoint.operators.customers import known_lines
 from tillpoint.operators.ordering import ntile_of, with_positions
+from tillpoint.session import checkpoint_dir
 
 # Segment labels, in rule order (the first matching rule wins).
 SEGMENTS = [
@@ -60,6 +61,12 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
+def _stored(metrics: DataFrame) -> DataFrame:
+    """Metrics kept once, since each of the three scores reads them."""
+    checkpoint_dir(metrics.sparkSession)
+    return metrics.checkpoint(eager=True)
+
+
 def _score(df: DataFrame, order, name: str) -> DataFrame:
     keyed = df.select("customer_id", *[c for c, _, _ in order])
     placed = with_positions(keyed, order + [("customer_id", True, True)], "_pos", total_name="_n")
@@ -93,7 +100,7 @@ def segment_of(r, f, m):
 
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """Scores on monetary rounded to 2 places, a three-digit code and a segment."""
-    base = rfm_exact(fact).withColumn("_m2", F.round("_monetary", 2))
+    base = _stored(rfm_exact(fact)).withColumn("_m2", F.round("_monetary", 2))
     scored = score_rfm(base, "_m2")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
@@ -111,7 +118,7 @@ def rfm_segments(fact: DataFrame) -> DataFrame:
 
 def customer_rfm_view(fact: DataFrame) -> DataFrame:
     """Every customer's unrounded metrics and scores (monetary scored unrounded)."""
-    scored = score_rfm(rfm_exact(fact), "_monetary")
+    scored = score_rfm(_stored(rfm_exact(fact)), "_monetary")
     return scored.select(
         "customer_id",
         "recency",

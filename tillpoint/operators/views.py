@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators.rfm import customer_rfm_view
 from tillpoint.operators.sales import monthly_sales, product_performance
 
 VIEW_NAMES = ("monthly_kpi_view", "customer_rfm_view", "product_performance_view")
@@ -35,11 +34,15 @@ def product_performance_view(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Register the three views as temp views over the given warehouse tables."""
+def register_views(tables: dict[str, DataFrame], customer_scores: DataFrame) -> None:
+    """Register the three views as temp views over the given warehouse tables.
+
+    ``customer_scores`` is the stored result of ``customer_rfm_view``, so that
+    registering starts no scoring.
+    """
     fact = tables["fact_sales"]
     monthly_kpi_view(fact).createOrReplaceTempView("monthly_kpi_view")
-    customer_rfm_view(fact).createOrReplaceTempView("customer_rfm_view")
+    customer_scores.createOrReplaceTempView("customer_rfm_view")
     product_performance_view(fact, tables["dim_product"]).createOrReplaceTempView(
         "product_performance_view"
     )

@@ -8,6 +8,7 @@ count as read back from that folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from tillpoint.operators import cohorts, customers, rfm, sales, views
 from tillpoint.sources.warehouse import Warehouse, new_build_id
 
 
-def reports(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def reports(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     """Every report and view of the warehouse, as deferred DataFrame builders."""
-    f, p, c = tables["fact_sales"], tables["dim_product"], tables["dim_customer"]
+    f, p, c = (warehouse.table(name) for name in ("fact_sales", "dim_product", "dim_customer"))
+    segments = cache(lambda: rfm.rfm_segments(f))  # three reports read them
     return {
         "overall_kpis": lambda: sales.overall_kpis(f),
         "monthly_revenue": lambda: sales.monthly_revenue(f),
@@ -34,13 +36,13 @@ def reports(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "purchase_intervals": lambda: customers.purchase_intervals(f),
         "cohort_retention": lambda: cohorts.cohort_retention(f),
         "cohort_pivot": lambda: cohorts.cohort_pivot(cohorts.cohort_retention(f)),
-        "rfm_segments": lambda: rfm.rfm_segments(f),
-        "segment_summary": lambda: rfm.segment_summary(rfm.rfm_segments(f)),
+        "rfm_segments": segments,
+        "segment_summary": lambda: rfm.segment_summary(segments()),
         "avg_order_value_by_country": lambda: sales.avg_order_value_by_country(f),
         "top_decile_revenue_share": lambda: customers.top_decile_revenue_share(f),
-        "customer_profile": lambda: customers.customer_profile(f, c, rfm.rfm_segments(f)),
+        "customer_profile": lambda: customers.customer_profile(f, c, segments()),
         "monthly_kpi_view": lambda: views.monthly_kpi_view(f),
-        "customer_rfm_view": lambda: rfm.customer_rfm_view(f),
+        "customer_rfm_view": warehouse.customer_scores,
         "product_performance_view": lambda: views.product_performance_view(f, p),
     }
 
@@ -51,7 +53,7 @@ def analysis_run(warehouse: Warehouse, output_root: str) -> DataFrame:
     run = f"{output_root.rstrip('/')}/{new_build_id()}"
     warehouse.register(views=True)
     counts = []
-    for name, build in reports(warehouse.tables()).items():
+    for name, build in reports(warehouse).items():
         path = f"{run}/{name}"
         build().write.mode("errorifexists").parquet(path)
         counts.append(

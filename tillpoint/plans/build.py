@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tillpoint.operators.cleaning import clean_invoice_lines
 from tillpoint.operators.dimensions import dim_customer, dim_date, dim_product, fact_lines, finish_fact, number_lines
 from tillpoint.operators.quality import orphan_check
+from tillpoint.operators.rfm import customer_rfm_view
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.warehouse import (
+    SCORES,
     Warehouse,
     commit_build,
     new_build_id,
@@ -59,12 +61,18 @@ class BuildResult:
 
 
 def build_from_clean(
-    clean: DataFrame, root: str, source: str = "", fingerprint: str = "", kind: str = "full"
+    clean: DataFrame, root: str, source: str = "", fingerprint: str = "", kind: str = "full", scores: bool = True
 ) -> BuildResult:
-    """Write and publish a build from cleaned lines; report its sizes and orphans."""
+    """Write and publish a build from cleaned lines; report its sizes and orphans.
+
+    Customer scores are stored with it, unless no views will be opened on it.
+    """
     spark = clean.sparkSession
     build_id = new_build_id()
     write_tables(spark, root, star_schema(clean), build_id)
+    if scores:
+        stored = Warehouse(spark, root, build_id).table("fact_sales")
+        write_tables(spark, root, {SCORES: customer_rfm_view(stored)}, build_id)
     commit_build(spark, root, build_id, source, fingerprint, kind)
     wh = Warehouse(spark, root, build_id)
     orphans = orphan_check(wh.table("fact_sales")).first()["orphan_rows"]

@@ -8,8 +8,10 @@ State lives under one root folder:
 * ``merges/<id>``: one folder per merge with only what that merge adds;
 * ``compacted/<id>``: the whole live state rewritten into one folder by
   ``compact``, with the line counts summed per key;
-* ``_progress``: an append-only log; a merge counts once its row, naming its
-  folder and the last batch it applied, is appended. Folders without a row
+* ``_progress``: an append-only log with one numbered entry per step; a merge
+  counts once its entry, naming its folder and the last batch it applied, is
+  added. Of two processes that took the same step, one adds the entry and the
+  other starts again from the new state. Folders without a row
   are ignored, so a merge stopped half-way leaves no trace and is redone.
   The state is the folder of the newest ``compact`` row (or the ``init``
   folder) plus every folder committed after it.
@@ -38,7 +40,7 @@ from tillpoint.operators.ordering import with_positions
 from tillpoint.plans.build import build_from_clean, stage
 from tillpoint.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LINE_COLUMNS
 from tillpoint.session import checkpoint_dir
-from tillpoint.sources.warehouse import new_build_id, read_log
+from tillpoint.sources.warehouse import add_entry, new_build_id, read_log
 
 _PROGRESS_SCHEMA = T.StructType(
     [
@@ -66,10 +68,18 @@ _PARTS = (
 def line_identity(df: DataFrame) -> DataFrame:
     """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '').
 
+    Lines are equal exactly if ``drop_exact_duplicates`` says so: times count to
+    the microsecond, and a price of minus zero is zero.
+
     Kept as the 32 raw digest bytes rather than 64 hex characters: the set of
     loaded identities grows with every load and is shuffled by each merge.
     """
-    return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256)))
+    exact = {
+        "invoice_date": F.col("invoice_date").cast("string"),
+        "unit_price": F.when(F.col("unit_price") == 0, F.lit(0.0)).otherwise(F.col("unit_price")),
+    }
+    columns = [exact.get(c, F.col(c)).alias(c) for c in LINE_COLUMNS]
+    return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)))
 
 
 class IncrementalWarehouse:
@@ -83,12 +93,10 @@ class IncrementalWarehouse:
         log = read_log(self.spark, f"{self.root}/_progress", _PROGRESS_SCHEMA)
         return [] if log is None else sorted(log.collect(), key=lambda r: r["seq"])
 
-    def _commit(self, kind, folder, last_batch, stream_batch=None, fingerprint=""):
-        seq = len(self.progress())
-        row = [(seq, kind, folder, last_batch, stream_batch, fingerprint, _dt.datetime.now(_dt.timezone.utc))]
-        self.spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_progress"
-        )
+    def _commit(self, seq, kind, folder, last_batch, stream_batch=None, fingerprint="") -> bool:
+        """Add step ``seq``; False if another process has taken it meanwhile."""
+        row = (seq, kind, folder, last_batch, stream_batch, fingerprint, _dt.datetime.now(_dt.timezone.utc))
+        return add_entry(self.spark, f"{self.root}/_progress", f"{seq:09d}", row, _PROGRESS_SCHEMA)
 
     def last_batch(self) -> int | None:
         p = self.progress()
@@ -168,7 +176,7 @@ class IncrementalWarehouse:
             f"{folder}/clean_lines"
         )
         clean = self.spark.read.parquet(f"{folder}/clean_lines")
-        build = build_from_clean(clean, f"{self.root}/base", kind="base").warehouse
+        build = build_from_clean(clean, f"{self.root}/base", kind="base", scores=False).warehouse
         parts = {
             "line_ids": line_identity(drop_exact_duplicates(raw)).select("line_id"),
             "product_counts": clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
@@ -181,12 +189,16 @@ class IncrementalWarehouse:
         }
         for name in _PARTS[1:]:
             parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-        self._commit("init", folder, 0, fingerprint=fingerprint)
+        # If another process was first, its equal starting point counts.
+        self._commit(0, "init", folder, 0, fingerprint=fingerprint)
 
-    def merge_lines(self, lines: DataFrame, last_batch: int, stream_batch: int | None = None) -> None:
-        """Merge raw lines (eight columns) as one committed step."""
-        spark = self.spark
-        checkpoint_dir(spark)
+    def merge_lines(self, lines: DataFrame, last_batch: int, stream_batch: int | None = None) -> bool:
+        """Merge raw lines (eight columns) as one committed step.
+
+        False, with nothing merged, if another process changed the state meanwhile.
+        """
+        checkpoint_dir(self.spark)
+        seq = len(self.progress())
         seen = self.part("line_ids")
         incoming = line_identity(lines.select(*LINE_COLUMNS)).dropDuplicates(["line_id"])
         fresh = incoming.join(seen, "line_id", "left_anti").checkpoint(eager=True)
@@ -230,7 +242,7 @@ class IncrementalWarehouse:
             "fact_sales": fact,
         }
         folder = self._write(parts)
-        self._commit("merge", folder, last_batch, stream_batch)
+        return self._commit(seq, "merge", folder, last_batch, stream_batch)
 
     def compact(self) -> bool:
         """Rewrite the live state into one folder; False when it already is one.
@@ -242,6 +254,7 @@ class IncrementalWarehouse:
         batches are unchanged; a compaction stopped before its row is
         appended is ignored like a stopped merge.
         """
+        seq = len(self.progress())
         if len(self._folders()) <= 1:
             return False
         parts = {name: self.part(name) for name in _PARTS}
@@ -253,8 +266,7 @@ class IncrementalWarehouse:
         folder = f"{self.root}/compacted/{new_build_id()}"
         for name in _PARTS:
             parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-        self._commit("compact", folder, self.last_batch() or 0)
-        return True
+        return self._commit(seq, "compact", folder, self.last_batch() or 0)
 
     def apply_batches(self, arrivals: DataFrame, through: int | None = None) -> int:
         """Merge every pending batch (up to ``through``) in batch_no order; returns the last applied."""
@@ -265,7 +277,8 @@ class IncrementalWarehouse:
         top = pending.agg(F.max("batch_no").alias("b")).first()["b"]
         if top is None:
             return done
-        self.merge_lines(pending.select(*LINE_COLUMNS), int(top))
+        if not self.merge_lines(pending.select(*LINE_COLUMNS), int(top)):
+            return self.apply_batches(arrivals, through)
         return int(top)
 
 

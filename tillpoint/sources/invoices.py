@@ -30,14 +30,18 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return _conform(spark.read.parquet(path), CSV_LINE_SCHEMA)
 
 
+# Raise it when cleaning or the model changes, so that stored results are built anew.
+RULES_VERSION = 2
+
+
 def source_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Identity of the source files (path, size, modification time) as a hash.
+    """Identity of the source files (path, size, modification time) and of the rules as a hash.
 
     Reads file-system metadata only, through the Hadoop FileSystem of each path.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
+    entries = [f"rules {RULES_VERSION}"]
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)

@@ -1,7 +1,7 @@
 """The stored warehouse: four Parquet tables published together.
 
 Every build writes its tables into a fresh folder ``builds/<build_id>`` and
-only then appends one row to the ``_manifest`` table. Readers open the newest
+only then adds one entry to the ``_manifest`` log. Readers open the newest
 committed build, so a half-written build is never seen and the four tables
 change together. Earlier builds are left in place; pruning old builds is a
 retention decision for whoever operates the storage.
@@ -13,12 +13,15 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("dim_product", "dim_customer", "dim_date", "fact_sales")
+# Derived from the fact table and stored beside it, so that views needn't score customers anew.
+SCORES = "customer_scores"
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -31,14 +34,43 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def add_entry(spark: SparkSession, path: str, name: str, row: tuple, schema: T.StructType) -> bool:
+    """Add one row to a log as the entry ``name``; False if that entry exists already.
+
+    The row is written elsewhere and moved into place in one step that never
+    replaces anything, so of several processes adding the same entry exactly
+    one succeeds, and no two ever share a folder they write to. Needs a file
+    system with atomic renames.
+    """
+    staged = f"{path}_staged/{uuid.uuid4().hex}"
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(staged)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    made, log = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
+    fs = log.getFileSystem(conf)
+    fs.mkdirs(log)
+    entry = jvm.org.apache.hadoop.fs.Path(log, f"entry-{name}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
+    never_replace[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    try:
+        context.rename(fs.makeQualified(made), fs.makeQualified(entry), never_replace)
+    except Py4JJavaError:
+        if not fs.exists(entry):
+            raise
+        fs.delete(made, True)
+        return False
+    return True
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """An append-only log table, or None when it has not been written yet.
+    """A log's entries as a table, or None when it has not been written yet.
 
     Only a missing folder means "empty"; any other read error is raised, so a
     passing storage fault is never mistaken for a fresh start.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -65,6 +97,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def customer_scores(self) -> DataFrame:
+        """RFM metrics and scores of every customer, stored with the build."""
+        return self.table(SCORES)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
@@ -75,7 +111,7 @@ class Warehouse:
         if views:
             from tillpoint.operators.views import register_views
 
-            register_views(self.tables())
+            register_views(self.tables(), self.customer_scores())
 
 
 def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_id: str) -> str:
@@ -89,11 +125,9 @@ def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], b
 def commit_build(
     spark: SparkSession, root: str, build_id: str, source: str, fingerprint: str, kind: str = "full"
 ) -> None:
-    """Publish a written build by appending its row to the manifest."""
-    row = [(build_id, _dt.datetime.now(_dt.timezone.utc), source, fingerprint, kind)]
-    spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/_manifest"
-    )
+    """Publish a written build by adding its entry to the manifest."""
+    row = (build_id, _dt.datetime.now(_dt.timezone.utc), source, fingerprint, kind)
+    add_entry(spark, f"{root}/_manifest", build_id, row, _MANIFEST_SCHEMA)
 
 
 def latest_build(spark: SparkSession, root: str, fingerprint: str | None = None) -> str | None:

@@ -3,8 +3,9 @@
 File streams watch folders; a single-file table is read through a glob that
 matches exactly that file. ``VersionedTable`` stores the output of a
 ``foreachBatch`` sink: each micro-batch writes the rows it changed to a fresh
-folder and then appends (batch_id, folder) to a commit log. A replayed
-micro-batch whose id is already committed is skipped, and a folder without a
+folder and then adds (batch_id, folder) to a commit log. A replayed micro-batch
+whose id is already committed is read, so that a stream's own state catches up,
+but not written again, and a folder without a
 log row is never read, so every micro-batch takes effect exactly once.
 Readers take, per key, the row of the latest committed micro-batch.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.schemas import ARRIVAL_SCHEMA
-from tillpoint.sources.warehouse import new_build_id, read_log
+from tillpoint.sources.warehouse import add_entry, new_build_id, read_log
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -59,13 +60,12 @@ class VersionedTable:
 
     def write(self, batch_id: int, changed: DataFrame) -> None:
         if batch_id in self.committed():
+            changed.write.format("noop").mode("overwrite").save()
             return
         folder = f"{self.root}/v/{batch_id:012d}-{new_build_id()}"
         changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
-        row = [(batch_id, folder, _dt.datetime.now(_dt.timezone.utc))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+        row = (batch_id, folder, _dt.datetime.now(_dt.timezone.utc))
+        add_entry(self.spark, f"{self.root}/_commits", str(batch_id), row, _LOG_SCHEMA)
 
     def read(self) -> DataFrame | None:
         folders = list(self.committed().values())

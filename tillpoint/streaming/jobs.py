@@ -212,10 +212,9 @@ def streaming_fact_sales(spark: SparkSession, raw: DataFrame, arrivals_path: str
     wh.initialize(raw)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in wh.stream_batches():
-            return
         top = batch.agg(F.max("batch_no").alias("b")).first()["b"]
-        wh.merge_lines(batch.select(*LINE_COLUMNS), int(top or 0), stream_batch=batch_id)
+        while batch_id not in wh.stream_batches():
+            wh.merge_lines(batch.select(*LINE_COLUMNS), int(top or 0), stream_batch=batch_id)
 
     src = read_arrivals_stream(spark, arrivals_path)
     q = (
