@@ -89,3 +89,13 @@ def test_csv_quality_report_adds_bad_lines(spark):
     assert report["bad_lines"] == 1
     parsed = read_invoice_csv(_lines(spark, texts)).lines.drop("file_name", "line_no")
     assert dict(rows(quality_report(parsed), "metric", "value"))["missing_customer"] == report["missing_customer"]
+
+
+def test_quoted_and_reordered_header(spark):
+    names = list(reversed(HEADER_NAMES))
+    header = ",".join(f'"{n}"' for n in names)
+    fields = dict(zip(HEADER_NAMES, _format(TYPED[0]).split(","), strict=True))
+    texts = [(1, "a.csv", 1, header), (2, "a.csv", 2, ",".join(fields[n] for n in names))]
+    parsed = read_invoice_csv(spark.createDataFrame(texts, "line_id bigint, file_name string, line_no bigint, text string"))
+    assert parsed.bad_lines.count() == 0
+    assert parsed.lines.first()["invoice_no"] == "536365"

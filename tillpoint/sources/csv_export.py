@@ -93,7 +93,8 @@ def _typed(df: DataFrame) -> DataFrame:
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """All data lines with typed columns and ``_ok`` telling whether the line parsed."""
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(_body(F.col("text")), ",").alias("_names")
+        "file_name",
+        F.transform(F.split(_body(F.col("text")), ","), lambda name: F.btrim(name, F.lit('"'))).alias("_names"),
     )
     data = lines.where(F.col("line_no") > 1)
     # One header row per file; adaptive execution broadcasts it when small.
