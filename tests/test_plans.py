@@ -25,8 +25,13 @@ def test_reports_run_without_python_workers(spark, data_root):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
-def test_customer_scores_avoid_a_single_partition_window(spark, data_root):
+def test_views_are_open_with_the_warehouse_and_start_no_scoring(spark, data_root):
     sf = os.path.join(data_root, "sf0.001")
-    plan = _plan(jobs.customer_rfm_view(spark, sf))
-    # Scores come from range buckets; the only single-partition window is over bucket counts.
-    assert "ntile" not in plan.lower()
+    jobs.overall_kpis(spark, sf)
+    plan = _plan(spark.table("customer_rfm_view"))
+    assert "FileScan" in plan and "Exchange" not in plan and "Window" not in plan
+    assert spark.sql("SELECT count(*) FROM monthly_kpi_view").first()[0] == 24
+    assert spark.table("product_performance_view").count() == jobs.dim_product(spark, sf).count()
+    scores = spark.table("customer_rfm_view").groupBy("r_score").count().collect()
+    sizes = [r["count"] for r in scores]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1

@@ -17,13 +17,15 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import cleaning, cohorts, customers, quality, rfm, sales, views
+from tillpoint.operators import cleaning, cohorts, customers, products, quality, rfm, sales, views
 from tillpoint.plans.build import build_warehouse as _build
 from tillpoint.session import warehouse_root
 from tillpoint.sources.invoices import read_invoice_lines, source_fingerprint
+from tillpoint.schemas import LINE_COLUMNS
 from tillpoint.sources.warehouse import (
     Warehouse,
     latest_build,
+    new_build_id,
     query_warehouse as _query,
     warehouse_summary as _summary,
 )
@@ -53,7 +55,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_location(spark: SparkSession, data_dir: str, flavour: str = "lines") -> str:
     """Storage folder of the warehouse built from ``data_dir`` (one per source)."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    address = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:16]
     return f"{warehouse_root(spark)}/{flavour}-{tag}"
 
 
@@ -69,6 +72,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Committed builds found in this session, by (application, root, fingerprint).
 _known_builds: dict[tuple[str, str, str], str] = {}
+# The build whose tables and views each application has registered.
+_registered: dict[str, str] = {}
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -81,7 +86,11 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         if build is None:
             build = _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp).warehouse.build_id
         _known_builds[memo] = build
-        return Warehouse(spark, root, build)
+        opened = Warehouse(spark, root, build)
+        if _registered.get(memo[0]) != opened.path:
+            opened.register()
+            _registered[memo[0]] = opened.path
+        return opened
 
 
 def _fact(spark, data_dir):
@@ -301,7 +310,7 @@ def monthly_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = rfm.customer_rfm_view(_fact(spark, data_dir))
+    df = warehouse(spark, data_dir).customer_scores()
     df.createOrReplaceTempView("customer_rfm_view")
     return df
 
@@ -406,6 +415,21 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_clusters(rfm.rfm_metrics(_fact(spark, data_dir)))
 
 
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together on one invoice."""
+    return products.product_affinity(*_fact_products(spark, data_dir))
+
+
+def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes that share descriptions, directly or through others."""
+    return products.product_identity_groups(clean_lines(spark, data_dir))
+
+
+def return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale that each cancelled line most likely reverses."""
+    return products.return_origins(clean_lines(spark, data_dir))
+
+
 # Incremental loads and streams ---------------------------------------------------
 
 from tillpoint.operators import feed as _feed
@@ -443,6 +467,22 @@ def restated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed.restated_monthly_revenue(wh.initial_clean_lines(), wh.clean_lines())
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged warehouse against its sources, by month.
+
+    Unmatched lines are stored under ``reconciliation`` beside the warehouse.
+    """
+    wh = incremental_warehouse(spark, data_dir)
+    delivered = arrivals(spark, data_dir).select(*LINE_COLUMNS)
+    source = cleaning.clean_invoice_lines(raw_lines(spark, data_dir).unionByName(delivered))
+    codes = wh.dim_product().select("product_key", "stock_code")
+    stored = wh.fact_sales().drop("stock_code").join(codes, "product_key", "left")
+    found = _feed.line_differences(source, stored)
+    folder = f"{wh.root}/reconciliation/{new_build_id()}"
+    found.where("missing_lines + surplus_lines > 0").write.parquet(folder)
+    return _feed.monthly_reconciliation(found)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = incremental_warehouse(spark, data_dir)
     return _feed.segment_migration(rfm.rfm_segments(wh.initial_fact()), rfm.rfm_segments(wh.fact_sales()))
