@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillpoint.llm import components, licenses, sharding, simhash, vectors
+from tillpoint.llm import licenses, sharding, simhash, vectors
+from tillpoint.operators import components
 
 
 def groups_of(nodes, links):
