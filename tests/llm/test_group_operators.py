@@ -80,7 +80,9 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
-def test_no_pair_is_lost_or_counted_twice_across_trees_and_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("own_levels", [2, 10])
+def test_no_pair_is_lost_or_counted_twice_across_trees_and_blocks(spark, monkeypatch, own_levels):
+    monkeypatch.setattr(vectors, "OWN_LEVELS", own_levels)
     monkeypatch.setattr(vectors, "LEAF_ROWS", 20)
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 15)
     pick = np.random.default_rng(8)

@@ -47,7 +47,7 @@ SCRIPTS = [
     (0xAC00, "hangul"), (0xD7B0, ""), (0xF900, "han"), (0xFB00, "latin"), (0xFB07, ""),
     (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFE00, ""), (0xFE70, "arabic"), (0xFF00, "latin"),
     (0xFF66, "kana"), (0xFFA0, ""), (0x20000, "han"),
-] 
+]
 SCRIPT_NAMES = ["", *dict.fromkeys(name for _, name in SCRIPTS if name)]
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +65,12 @@ def linked_spans(text: str, sure: list[Span]) -> set[Span]:
     starts = [p[0] for p in parts]
     longest = max(end - start for start, end, _ in parts)
     taken = sorted(sure + [p for p in parts if p[2] == "endpoint"])
+    taken_starts = [s[0] for s in taken]
+    taken_until = [0, *accumulate((s[1] for s in taken), max)]
     found: set[Span] = set()
     for m in RANDOM_WORD.finditer(text):
         start, end = m.span()
-        if not _looks_random(m[0]) or any(a < end and start < b for a, b, _ in taken):
+        if not _looks_random(m[0]) or taken_until[bisect_left(taken_starts, end)] > start:
             continue
         near = bisect_left(starts, start - REACH - longest)
         for part in parts[near : bisect_left(starts, end + REACH)]:

@@ -28,6 +28,7 @@ TREES = 4
 LEAF_ROWS = 500
 BLOCK_ROWS = 2_000
 FIT_ROWS = 20_000
+OWN_LEVELS = 10
 # Vectors this close to a split, in standard deviations of the projections, go both ways.
 SPILL = 0.16
 _NODE_BITS = 32
@@ -35,13 +36,19 @@ _NODE_BITS = 32
 
 @dataclass
 class Forest:
-    """Splits of all trees. Directions follow from the seed; one per level and tree."""
+    """Splits of all trees. Directions follow from the seed; one per level and tree.
+
+    The upper levels have a threshold for each node. Below them a node would
+    see too little of the sample, and all nodes of a level split at one value,
+    so a forest can be as deep as the number of vectors asks for.
+    """
 
     levels: int
+    own_levels: int  # those whose nodes have thresholds of their own
     trees: int = TREES
     seed: int = 7
-    # By number of components: [tree, node] thresholds and [tree, level] margins.
-    splits: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    # By number of components: [tree, node] thresholds, [tree, level] middles and margins.
+    splits: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def projected(self, vectors: np.ndarray) -> np.ndarray:
         size = vectors.shape[1]
@@ -51,28 +58,29 @@ class Forest:
     def fit(self, vectors: np.ndarray) -> None:
         """Split every node of the sample at its median."""
         at = self.projected(vectors)
-        thresholds = np.zeros((self.trees, (1 << self.levels) - 1))
+        middles = np.median(at, axis=0) if len(vectors) else np.zeros((self.trees, self.levels))
+        thresholds = np.zeros((self.trees, (1 << self.own_levels) - 1))
         for tree in range(self.trees):
             node = np.zeros(len(vectors), np.int64)
-            for level in range(self.levels):
+            for level in range(self.own_levels):
                 p = at[:, tree, level]
-                middle = np.median(p) if len(p) else 0.0
                 for n in range((1 << level) - 1, (2 << level) - 1):
                     own = p[node == n]
-                    thresholds[tree, n] = np.median(own) if len(own) > 8 else middle
+                    thresholds[tree, n] = np.median(own) if len(own) > 8 else middles[tree, level]
                 node = 2 * node + 1 + (p > thresholds[tree, node])
-        self.splits[vectors.shape[1]] = thresholds, SPILL * at.std(axis=0)
+        self.splits[vectors.shape[1]] = thresholds, middles, SPILL * at.std(axis=0)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) of every leaf that each vector belongs to, by row, then leaf."""
         at = self.projected(vectors)
-        zeros = np.zeros((self.trees, (1 << self.levels) - 1)), np.zeros((self.trees, self.levels))
-        thresholds, margins = self.splits.get(vectors.shape[1], zeros)
+        level_zeros = np.zeros((self.trees, self.levels))
+        zeros = np.zeros((self.trees, (1 << self.own_levels) - 1)), level_zeros, level_zeros
+        thresholds, middles, margins = self.splits.get(vectors.shape[1], zeros)
         rows, leaves = [], []
         for tree in range(self.trees):
             row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
             for level in range(self.levels):
-                p = at[row, tree, level] - thresholds[tree, node]
+                p = at[row, tree, level] - (thresholds[tree, node] if level < self.own_levels else middles[tree, level])
                 left, right = p <= margins[tree, level], p > -margins[tree, level]
                 row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
             rows.append(row)
@@ -102,7 +110,8 @@ def fitted_forest(entries: DataFrame) -> Forest:
     """
     largest = entries.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
     halvings = np.log2(max(1.0, largest / LEAF_ROWS)) / (1 - np.log2(1 + SPILL * 0.8))
-    forest = Forest(levels=int(min(np.ceil(halvings), np.log2(FIT_ROWS / 16))))
+    levels = int(np.ceil(halvings))
+    forest = Forest(levels, min(levels, OWN_LEVELS))
     part = F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = entries.where(part < FIT_ROWS / max(1, entries.count())).select("vector").toArrow().column(0).combine_chunks()
     sizes = pa.compute.list_value_length(sample)
