@@ -5,7 +5,7 @@ import datetime as dt
 from tests.helpers import rows
 from tillpoint.operators.quality import quality_report
 from tillpoint.plans.loads import csv_quality_report
-from tillpoint.sources.csv_export import HEADER_NAMES, read_invoice_csv
+from tillpoint.sources.csv_export import HEADER_NAMES, read_csv_files, read_invoice_csv
 
 # Made-up invoice lines, including quotes, commas, outer spaces and Latin-1 text.
 TYPED = [
@@ -99,3 +99,23 @@ def test_quoted_and_reordered_header(spark):
     parsed = read_invoice_csv(spark.createDataFrame(texts, "line_id bigint, file_name string, line_no bigint, text string"))
     assert parsed.bad_lines.count() == 0
     assert parsed.lines.first()["invoice_no"] == "536365"
+
+
+def test_large_files_are_read_in_splits_with_gapless_line_numbers(spark, scratch):
+    texts = {f"{name}.csv": [f"{name} café line {i}" + "\r" * (i % 2) for i in range(1, n)] for name, n in (("a", 400), ("b", 3))}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w", encoding="latin-1", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.text for r in read_csv_files(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(name, i): t for name, lines in texts.items() for i, t in enumerate(lines, 1)}
+
+
+def test_headers_go_to_the_text(spark):
+    lines = spark.range(5000).selectExpr("id AS line_id", "'f.csv' AS file_name", "id + 1 AS line_no", "repeat('x', 3000) AS text")
+    plan = read_invoice_csv(lines).lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

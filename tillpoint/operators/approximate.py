@@ -59,18 +59,18 @@ def approx_monthly_active_customers(fact: DataFrame) -> DataFrame:
 
 
 def approx_cohort_retention(fact: DataFrame) -> DataFrame:
-    """Cohort cells with HyperLogLog customer counts.
+    """Cohort cells from one aggregate per customer.
 
-    The first month per customer is an exact partial aggregate; lines are then
-    tagged with it and each cell keeps only a sketch, so the distinct
-    (customer, month) pairs are never exchanged.
+    A customer's active months are a set that the calendar bounds. It gives
+    the cohort and every cell, so lines are neither made distinct nor joined,
+    and the counts come out exact.
     """
-    known = known_lines(fact).select("customer_id", month_start("invoice_date").alias("activity_month"))
-    first = known.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
-    tagged = known.join(first, "customer_id")
-    index = F.months_between("activity_month", "cohort_month").cast("bigint")
+    known = known_lines(fact).select("customer_id", month_start("invoice_date").alias("month"))
+    active = known.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    tagged = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    index = F.months_between("month", "cohort_month").cast("bigint")
     cells = tagged.groupBy("cohort_month", index.alias("month_index")).agg(
-        F.approx_count_distinct("customer_id", _RSD).cast("double").alias("est_active_customers")
+        F.count(F.lit(1)).cast("double").alias("est_active_customers")
     )
     # One row per (cohort, offset), bounded by the calendar.
     size = F.max(F.when(F.col("month_index") == 0, F.col("est_active_customers"))).over(
@@ -198,22 +198,22 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, k: int) -> DataFrame:
 def approx_top_products(
     fact: DataFrame, products: DataFrame, n: int = 10, k: int = 5000
 ) -> DataFrame:
-    """Top n descriptions by sales revenue from heavy-hitter summaries.
+    """Top n descriptions by sales revenue from a heavy-hitter summary.
 
-    Positive and negative line revenue are summarised separately, so lines
-    with negative quantities are accounted for; the estimate is their
-    difference.
+    Lines with negative quantities count under a key of their own, since a
+    summary takes no negative weights; the estimate is the difference. Both
+    come from one pass over the lines.
     """
     lines = sales_lines(fact).where(F.col("product_key").isNotNull()).join(
         products.select("product_key", "description"), "product_key"
     )
-    gains = heavy_hitters(
-        lines.select("description", F.greatest(F.col("revenue"), F.lit(0.0)).alias("v")), "description", "v", k
-    )
-    losses = heavy_hitters(
-        lines.select("description", F.greatest(-F.col("revenue"), F.lit(0.0)).alias("v")), "description", "v", k
-    )
-    est = gains.join(losses.withColumnRenamed("w", "neg"), "key", "left").select(
-        F.col("key").alias("product"), (F.col("w") - F.coalesce(F.col("neg"), F.lit(0.0))).alias("est_revenue")
+    sign = F.when(F.col("revenue") < 0, F.lit("-")).otherwise(F.lit("+"))
+    signed = lines.select(F.concat(sign, "description").alias("key"), F.abs("revenue").alias("value"))
+    weight = F.when(F.startswith("key", F.lit("-")), -F.col("w")).otherwise(F.col("w"))
+    return (
+        heavy_hitters(signed, "key", "value", k)
+        .groupBy(F.substring("key", 2, 1 << 30).alias("product"))
+        .agg(F.sum(weight).alias("est_revenue"))
+        .orderBy(F.col("est_revenue").desc(), "product")
+        .limit(n)
     )
-    return est.orderBy(F.col("est_revenue").desc(), "product").limit(n)

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.session import checkpoint_dir
-
-
-def _frozen(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tillpoint.session import freeze
 
 
 def _to_least_neighbour(pairs: DataFrame) -> DataFrame:
@@ -30,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     ignored, so a node without another partner has no row.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    links = _frozen(links.distinct())
+    links = freeze(links.distinct())
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -43,4 +38,4 @@ def components(links: DataFrame) -> DataFrame:
         larger = _to_least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         near = _to_least_neighbour(larger)
         moved = near.select("u", F.col("low").alias("v")).union(near.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v")))
-        links = _frozen(moved.distinct())
+        links = freeze(moved.distinct())

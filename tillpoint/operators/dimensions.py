@@ -75,19 +75,29 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return calendar_attributes(days)
 
 
+def _with_key(lines: DataFrame, keys: DataFrame, name: str, on: str) -> DataFrame:
+    """Add the surrogate key ``name`` of ``on``; null where nothing matches.
+
+    Lines without a value never match, but a shuffle would bring them all to
+    one task. A hash of the line joins the condition in their place and
+    spreads them.
+    """
+    known = keys.select(name, F.col(on).alias("_key"))
+    spread = F.xxhash64("invoice_no", "stock_code", "quantity", "invoice_date").cast(lines.schema[on].dataType)
+    match = (F.coalesce(lines[on], spread) == known["_key"]) & (lines[on] == known["_key"])
+    return lines.join(known, match, "left").drop("_key")
+
+
 def fact_lines(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleaned lines with product, customer and date keys, without a sales key.
 
     A null stock code never matches (plain equality), so it has a null key.
-    The dimension sides are aggregates; adaptive execution broadcasts them at
-    run time only when their measured size is under the broadcast threshold.
+    Spark broadcasts a dimension only when its size is under the broadcast
+    threshold.
     """
-    p = products.select("product_key", F.col("stock_code").alias("_code"))
-    c = customers.select("customer_key", F.col("customer_id").alias("_cid"))
-    joined = clean.join(p, clean["stock_code"] == p["_code"], "left").join(
-        c, clean["customer_id"] == c["_cid"], "left"
-    )
-    return joined.withColumn("date_key", date_key("invoice_date")).drop("_code", "_cid")
+    joined = _with_key(clean, products, "product_key", "stock_code")
+    joined = _with_key(joined, customers, "customer_key", "customer_id")
+    return joined.withColumn("date_key", date_key("invoice_date"))
 
 
 # sales_key order: invoice time, then invoice number; the remaining columns

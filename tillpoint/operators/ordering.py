@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import freeze
 
 _POSITION_MASK = (1 << 33) - 1
 
@@ -55,10 +55,9 @@ def with_positions(
     identify a row. If ``total_name`` is given, the row count N is added.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = sort_columns(order)
-    frozen = df.repartitionByRange(n, *order).checkpoint(eager=True)
+    frozen = freeze(df.repartitionByRange(n, *order))
 
     counts = (
         frozen.select(F.spark_partition_id().alias("_bucket"))

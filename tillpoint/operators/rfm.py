@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import money, round_half_even
 from tillpoint.operators.customers import known_lines
 from tillpoint.operators.ordering import ntile_of, with_positions
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import freeze
 
 # Segment labels, in rule order (the first matching rule wins).
 SEGMENTS = [
@@ -63,8 +63,7 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
 
 def _stored(metrics: DataFrame) -> DataFrame:
     """Metrics kept once, since each of the three scores reads them."""
-    checkpoint_dir(metrics.sparkSession)
-    return metrics.checkpoint(eager=True)
+    return freeze(metrics)
 
 
 def _score(df: DataFrame, order, name: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Full rebuild of the star schema from raw invoice lines.
 
 Clean once, freeze the cleaned lines with a reliable checkpoint (the staging
-step; it also gives each line a stable id), derive the three dimensions and
-the fact table, write them into a fresh build folder and publish the build.
-The stored tables are then read back and counted.
+step; it also gives each line a stable id), write the three dimensions into a
+fresh build folder, join the lines to them as stored, so that Spark knows their
+sizes, write the fact table and publish the build. The staged lines are deleted
+then, and the stored tables are read back and counted.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from tillpoint.operators.cleaning import clean_invoice_lines
 from tillpoint.operators.dimensions import dim_customer, dim_date, dim_product, fact_lines, finish_fact, number_lines
 from tillpoint.operators.quality import orphan_check
 from tillpoint.operators.rfm import customer_rfm_view
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.warehouse import (
     SCORES,
     Warehouse,
@@ -33,18 +35,22 @@ log = logging.getLogger(__name__)
 
 def stage(clean: DataFrame) -> DataFrame:
     """Freeze cleaned lines and give each a stable unique ``_line_id``."""
-    checkpoint_dir(clean.sparkSession)
-    frozen = clean.checkpoint(eager=True)
-    return frozen.withColumn("_line_id", F.monotonically_increasing_id())
+    return freeze(clean).withColumn("_line_id", F.monotonically_increasing_id())
 
 
-def star_schema(clean: DataFrame) -> dict[str, DataFrame]:
-    """The four warehouse tables derived from cleaned lines."""
+def star_schema(
+    clean: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table
+) -> dict[str, DataFrame]:
+    """The four warehouse tables derived from cleaned lines.
+
+    ``keep`` gets each table's name and rows. It may store them and return the
+    stored table, which the next ones then read.
+    """
     staging = stage(clean)
-    products = dim_product(staging)
-    customers = dim_customer(staging)
-    dates = dim_date(staging)
-    fact = finish_fact(fact_lines(number_lines(staging, "_line_id"), products, customers))
+    products = keep("dim_product", dim_product(staging))
+    customers = keep("dim_customer", dim_customer(staging))
+    dates = keep("dim_date", dim_date(staging))
+    fact = keep("fact_sales", finish_fact(fact_lines(number_lines(staging, "_line_id"), products, customers)))
     return {
         "dim_product": products,
         "dim_customer": customers,
@@ -68,13 +74,17 @@ def build_from_clean(
     Customer scores are stored with it, unless no views will be opened on it.
     """
     spark = clean.sparkSession
-    build_id = new_build_id()
-    write_tables(spark, root, star_schema(clean), build_id)
-    if scores:
-        stored = Warehouse(spark, root, build_id).table("fact_sales")
-        write_tables(spark, root, {SCORES: customer_rfm_view(stored)}, build_id)
-    commit_build(spark, root, build_id, source, fingerprint, kind)
-    wh = Warehouse(spark, root, build_id)
+    wh = Warehouse(spark, root, new_build_id())
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        write_tables(spark, root, {name: table}, wh.build_id)
+        return wh.table(name)
+
+    with temporary_checkpoints(spark):
+        tables = star_schema(clean, store)
+        if scores:
+            store(SCORES, customer_rfm_view(tables["fact_sales"]))
+    commit_build(spark, root, wh.build_id, source, fingerprint, kind)
     orphans = orphan_check(wh.table("fact_sales")).first()["orphan_rows"]
     if orphans:
         log.warning("%d fact lines matched no product (null stock code)", orphans)

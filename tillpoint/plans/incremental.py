@@ -29,17 +29,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.functions import date_key
 from tillpoint.operators.cleaning import clean_after_dedup, clean_invoice_lines, drop_exact_duplicates
-from tillpoint.operators.dimensions import FACT_ORDER_COLUMNS, dim_date, most_frequent_value
+from tillpoint.operators.dimensions import FACT_ORDER_COLUMNS, dim_date, fact_lines, most_frequent_value
 from tillpoint.operators.ordering import with_positions
 from tillpoint.plans.build import build_from_clean, stage
 from tillpoint.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LINE_COLUMNS
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.warehouse import add_entry, new_build_id, read_log
 
 _PROGRESS_SCHEMA = T.StructType(
@@ -65,6 +64,21 @@ _PARTS = (
 )
 
 
+# Identities are stored by sale month, so that a merge reads only the months it delivers.
+_ID_SCHEMA = "line_id binary, sale_month int"
+
+
+def _save(parts: dict[str, DataFrame], folder: str) -> None:
+    """Write state parts into a fresh folder."""
+    for name, df in parts.items():
+        if name == "line_ids":
+            # One or few files for each month, however many tasks hold its lines.
+            by_month = df.hint("rebalance", F.col("sale_month"))
+            by_month.write.mode("errorifexists").partitionBy("sale_month").parquet(f"{folder}/{name}")
+        else:
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+
 def line_identity(df: DataFrame) -> DataFrame:
     """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '').
 
@@ -82,6 +96,11 @@ def line_identity(df: DataFrame) -> DataFrame:
     return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)))
 
 
+def _sale_month(date: str = "invoice_date") -> Column:
+    """Months since year 0; equal lines share it."""
+    return (F.year(date) * 12 + F.month(date)).alias("sale_month")
+
+
 class IncrementalWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -120,7 +139,8 @@ class IncrementalWarehouse:
 
     def part(self, name: str) -> DataFrame:
         """Union of one state part over every committed folder."""
-        frames = [self.spark.read.parquet(f"{f}/{name}") for f in self._folders()]
+        reader = self.spark.read.schema(_ID_SCHEMA) if name == "line_ids" else self.spark.read
+        frames = [reader.parquet(f"{f}/{name}") for f in self._folders()]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -161,8 +181,7 @@ class IncrementalWarehouse:
 
     def _write(self, parts: dict[str, DataFrame]) -> str:
         folder = f"{self.root}/merges/{new_build_id()}"
-        for name in _PARTS:
-            parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+        _save(parts, folder)
         return folder
 
     def initialize(self, raw: DataFrame, fingerprint: str = "") -> None:
@@ -178,7 +197,7 @@ class IncrementalWarehouse:
         clean = self.spark.read.parquet(f"{folder}/clean_lines")
         build = build_from_clean(clean, f"{self.root}/base", kind="base", scores=False).warehouse
         parts = {
-            "line_ids": line_identity(drop_exact_duplicates(raw)).select("line_id"),
+            "line_ids": line_identity(drop_exact_duplicates(raw)).select("line_id", _sale_month()),
             "product_counts": clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
             "customer_counts": clean.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id", "country")
@@ -187,8 +206,7 @@ class IncrementalWarehouse:
             "customer_keys": build.table("dim_customer").select("customer_key", "customer_id"),
             "fact_sales": build.table("fact_sales"),
         }
-        for name in _PARTS[1:]:
-            parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+        _save(parts, folder)
         # If another process was first, its equal starting point counts.
         self._commit(0, "init", folder, 0, fingerprint=fingerprint)
 
@@ -197,11 +215,21 @@ class IncrementalWarehouse:
 
         False, with nothing merged, if another process changed the state meanwhile.
         """
-        checkpoint_dir(self.spark)
         seq = len(self.progress())
-        seen = self.part("line_ids")
+        with temporary_checkpoints(self.spark):
+            folder = self._write(self._merged(lines))
+        return self._commit(seq, "merge", folder, last_batch, stream_batch)
+
+    def _merged(self, lines: DataFrame) -> dict[str, DataFrame]:
+        """What new lines add to each part of the state."""
+        # The calendar bounds the months that reach the driver.
+        months = [r[0] for r in lines.select(_sale_month()).distinct().collect()]
+        same_month = F.col("sale_month").isin([m for m in months if m is not None])
+        if None in months:
+            same_month |= F.col("sale_month").isNull()
+        seen = self.part("line_ids").where(same_month).select("line_id")
         incoming = line_identity(lines.select(*LINE_COLUMNS)).dropDuplicates(["line_id"])
-        fresh = incoming.join(seen, "line_id", "left_anti").checkpoint(eager=True)
+        fresh = freeze(incoming.join(seen, "line_id", "left_anti"))
         new_clean = stage(clean_after_dedup(fresh.select(*LINE_COLUMNS)))
 
         pkeys, ckeys = self.part("product_keys"), self.part("customer_keys")
@@ -218,21 +246,14 @@ class IncrementalWarehouse:
 
         all_p = pkeys.unionByName(new_pkeys.select("product_key", "stock_code"))
         all_c = ckeys.unionByName(new_ckeys.select("customer_key", "customer_id"))
-        p = all_p.select("product_key", F.col("stock_code").alias("_code"))
-        c = all_c.select("customer_key", F.col("customer_id").alias("_cid"))
         order = [(x, True, True) for x in FACT_ORDER_COLUMNS] + [("_line_id", True, True)]
         numbered = with_positions(new_clean, order, "_pos").crossJoin(F.broadcast(max_s))
         numbered = numbered.withColumn("sales_key", (F.col("_base") + F.col("_pos")).cast("bigint"))
-        fact = (
-            numbered.join(p, numbered["stock_code"] == p["_code"], "left")
-            .join(c, numbered["customer_id"] == c["_cid"], "left")
-            .withColumn("date_key", date_key("invoice_date"))
-            .select(*FACT_COLUMNS)
-        )
+        fact = fact_lines(numbered, all_p, all_c).select(*FACT_COLUMNS)
 
-        parts = {
+        return {
             "clean_lines": new_clean.select(*CLEAN_COLUMNS),
-            "line_ids": fresh.select("line_id"),
+            "line_ids": fresh.select("line_id", _sale_month()),
             "product_counts": new_clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
             "customer_counts": new_clean.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id", "country")
@@ -241,8 +262,6 @@ class IncrementalWarehouse:
             "customer_keys": new_ckeys.select("customer_key", "customer_id"),
             "fact_sales": fact,
         }
-        folder = self._write(parts)
-        return self._commit(seq, "merge", folder, last_batch, stream_batch)
 
     def compact(self) -> bool:
         """Rewrite the live state into one folder; False when it already is one.
@@ -264,8 +283,7 @@ class IncrementalWarehouse:
         ):
             parts[name] = parts[name].groupBy(key, attr).agg(F.sum("n").alias("n"))
         folder = f"{self.root}/compacted/{new_build_id()}"
-        for name in _PARTS:
-            parts[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+        _save(parts, folder)
         return self._commit(seq, "compact", folder, self.last_batch() or 0)
 
     def apply_batches(self, arrivals: DataFrame, through: int | None = None) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import cleaning, cohorts, customers, products, quality, rfm, sales, views
 from tillpoint.plans.build import build_warehouse as _build
-from tillpoint.session import warehouse_root
+from tillpoint.session import temporary_checkpoints, warehouse_root
 from tillpoint.sources.invoices import read_invoice_lines, source_fingerprint
 from tillpoint.schemas import LINE_COLUMNS
 from tillpoint.sources.warehouse import (
@@ -344,9 +344,10 @@ def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined CSV lines, written to the quarantine folder and read back."""
-    bad = _loads.parse_frozen(csv_lines(spark, data_dir)).bad_lines
     root = warehouse_location(spark, data_dir, "csv")
-    return _loads.quarantine(bad, f"{root}/quarantine")
+    with temporary_checkpoints(spark):
+        bad = _loads.parse_frozen(csv_lines(spark, data_dir)).bad_lines
+        return _loads.quarantine(bad, f"{root}/quarantine")
 
 
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

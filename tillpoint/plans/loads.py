@@ -16,15 +16,14 @@ from tillpoint.operators.cleaning import clean_invoice_lines
 from tillpoint.operators.quality import QUALITY_METRICS, metrics_long, quality_metrics_wide
 from tillpoint.plans.build import BuildResult, build_from_clean
 from tillpoint.schemas import LINE_COLUMNS
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.csv_export import ParsedCsv, parse_csv_lines, split_parsed
 from tillpoint.sources.warehouse import new_build_id
 
 
 def parse_frozen(csv_lines: DataFrame) -> ParsedCsv:
     """Parse once and freeze, so both outputs see the same decision per line."""
-    checkpoint_dir(csv_lines.sparkSession)
-    return split_parsed(parse_csv_lines(csv_lines).checkpoint(eager=True))
+    return split_parsed(freeze(parse_csv_lines(csv_lines)))
 
 
 def quarantine(bad: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +47,12 @@ class LoadResult:
 
 def csv_to_warehouse(csv_lines: DataFrame, root: str, source: str = "", fingerprint: str = "") -> LoadResult:
     """Parse CSV export lines, quarantine the malformed ones, rebuild the warehouse."""
-    parsed = parse_frozen(csv_lines)
-    bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
-    build = build_from_clean(
-        clean_invoice_lines(parsed.lines.select(*LINE_COLUMNS)), root, source, fingerprint, "csv"
-    )
+    with temporary_checkpoints(csv_lines.sparkSession):
+        parsed = parse_frozen(csv_lines)
+        bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
+        build = build_from_clean(
+            clean_invoice_lines(parsed.lines.select(*LINE_COLUMNS)), root, source, fingerprint, "csv"
+        )
     return LoadResult(build, bad)
 
 
@@ -69,14 +69,15 @@ def build_all_sources(
     A line present in several sources, or delivered twice, is kept once by the
     de-duplication step of cleaning.
     """
-    parsed = parse_frozen(csv_lines)
-    bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
-    union = (
-        lines.select(*LINE_COLUMNS)
-        .unionByName(parsed.lines.select(*LINE_COLUMNS))
-        .unionByName(arrivals.select(*LINE_COLUMNS))
-    )
-    build = build_from_clean(clean_invoice_lines(union), root, source, fingerprint, "all-sources")
+    with temporary_checkpoints(lines.sparkSession):
+        parsed = parse_frozen(csv_lines)
+        bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
+        union = (
+            lines.select(*LINE_COLUMNS)
+            .unionByName(parsed.lines.select(*LINE_COLUMNS))
+            .unionByName(arrivals.select(*LINE_COLUMNS))
+        )
+        build = build_from_clean(clean_invoice_lines(union), root, source, fingerprint, "all-sources")
     return LoadResult(build, bad)
 
 

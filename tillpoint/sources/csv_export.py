@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.schemas import LINE_COLUMNS
@@ -36,6 +36,9 @@ HEADER_NAMES = [
 # Field values that stand for a missing value (besides the empty field).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A"]
 
+# Headers of all files together are broadcast up to this size.
+HEADER_CHARS = 50_000_000
+
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -97,7 +100,10 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         F.transform(F.split(_body(F.col("text")), ","), lambda name: F.btrim(name, F.lit('"'))).alias("_names"),
     )
     data = lines.where(F.col("line_no") > 1)
-    # One header row per file; adaptive execution broadcasts it when small.
+    # One header row per file. Small ones go to the text, which then isn't shuffled.
+    size = lines.where(F.col("line_no") == 1).agg(F.sum(F.length("file_name") + F.length("text"))).first()[0]
+    if (size or 0) <= HEADER_CHARS:
+        headers = F.broadcast(headers)
     joined = data.join(headers, "file_name", "left")
     body = _body(F.col("text"))
     schema = ", ".join(f"c{i} string" for i in range(8))
@@ -148,15 +154,24 @@ def read_invoice_csv(lines: DataFrame) -> ParsedCsv:
 def read_csv_files(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """CSV files on storage as (file_name, line_no, text) rows, decoded from ``encoding``.
 
-    Each file is one task; lines are numbered from 1 within their file.
+    Files are read in splits of any number. A line's number is its place in
+    its split after the lines of the splits before.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    text = F.decode(F.col("content"), encoding)
-    exploded = files.select(
-        F.col("path").alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace(text, r"\n$", ""), "\n")).alias("_i", "text"),
+    raw = spark.read.option("lineSep", "\n").text(path)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.decode(F.col("value").cast("binary"), F.lit(encoding)).alias("text"),
+    )
+    # One row per split; those of one file are few.
+    splits = rows.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_start", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset")
     )
-    return exploded.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "text")
+    numbered = rows.join(offsets, ["file_name", "_start"])
+    return numbered.select("file_name", (F.col("_id") + F.col("_offset")).cast("bigint").alias("line_no"), "text")
 
 
 def read_transactions_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> ParsedCsv:
