@@ -116,6 +116,6 @@ def test_large_files_are_read_in_splits_with_gapless_line_numbers(spark, scratch
 
 
 def test_headers_go_to_the_text(spark):
-    lines = spark.range(5000).selectExpr("id AS line_id", "'f.csv' AS file_name", "id + 1 AS line_no", "repeat('x', 3000) AS text")
+    lines = spark.range(5000).selectExpr("id AS line_id", "concat('f', id % 3) AS file_name", "id + 1 AS line_no", "concat(id, repeat('x', 3000)) AS text")
     plan = read_invoice_csv(lines).lines._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -162,7 +162,7 @@ def read_csv_files(spark: SparkSession, path: str, encoding: str = "ISO-8859-1")
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
-        F.decode(F.col("value").cast("binary"), F.lit(encoding)).alias("text"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
     )
     # One row per split; those of one file are few.
     splits = rows.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
