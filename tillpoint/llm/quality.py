@@ -4,8 +4,8 @@ Readable prose of one language uses character classes and common words in
 stable shares. Each document gets two histograms, one of character classes and
 one of common words, and is compared with the average of every reference
 language by Jensen-Shannon distance. It fails if even the nearest language is
-too far away. Short texts have noisy histograms, so each comparison has a
-minimum length.
+too far away, by both histograms together or by its common words alone. Short
+texts have noisy histograms, so each comparison has a minimum length.
 
 Everything is built-in expressions. Only the references, whose size the word
 lists below fix, pass through the driver, and no text is shuffled.
@@ -31,9 +31,12 @@ WORD_BREAK = "[ \\t-\\r]+"
 SYMBOL = "[#*$%&|<>]"
 CHARACTER_CLASSES = ["\\p{Lu}", "\\p{N}", SYMBOL, "[\\p{P}&&[^#*%&]]"]
 
-# A text fails if its two distances together exceed this; sizes below which a
-# distance isn't taken and counts as 0.
-MOST_DISTANCE = 0.6
+# A text fails if its two distances together exceed the first limit, or if its word
+# distance exceeds this share of the one that a text without any common word has.
+# Both were chosen on one half of a set of labelled documents and confirmed on the other.
+MOST_DISTANCE = 0.44
+MOST_WORD_SHARE = 0.975
+# Sizes below which a distance isn't taken and counts as 0.
 LEAST_CHARACTERS = 200
 LEAST_WORDS = 50
 
@@ -135,29 +138,33 @@ def js_distance(counts: Column, total: Column, reference: list[float]) -> Column
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def judge(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
+def judge(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]], lang: str = "lang") -> DataFrame:
     """Add both distances, ``base_failed`` and ``kept`` to measured documents.
 
     Without any reference the distances are null and only the base rules
-    decide.
+    decide. Texts labelled with a language that has no reference may lack
+    common words.
     """
 
-    def nearest(counts: str, total: str, which: int) -> Column:
-        each = [js_distance(F.col(counts), F.col(total), r[which]) for r in references.values()]
+    def nearest(counts: Column, total: Column, which: int) -> Column:
+        each = [js_distance(counts, total, r[which]) for r in references.values()]
         return F.array_min(F.array(*each)) if each else F.lit(None).cast("double")
 
+    characters, words = F.coalesce("character_distance", F.lit(0.0)), F.coalesce("word_distance", F.lit(0.0))
+    no_common_word = F.array(F.lit(1), *[F.lit(0)] * len(_LISTED))
+    most_words = F.coalesce(MOST_WORD_SHARE * nearest(no_common_word, F.lit(1), 1), F.lit(1.0))
+    unlisted = F.col(lang).isNotNull() & ~F.col(lang).isin(list(references))
     return (
         measured.withColumns(
             {
-                "character_distance": F.when(F.col("word_chars") >= LEAST_CHARACTERS, nearest("characters", "word_chars", 0)),
-                "word_distance": F.when(F.col("n_words") >= LEAST_WORDS, nearest("common", "n_words", 1)),
+                "character_distance": F.when(F.col("word_chars") >= LEAST_CHARACTERS, nearest(F.col("characters"), F.col("word_chars"), 0)),
+                "word_distance": F.when(F.col("n_words") >= LEAST_WORDS, nearest(F.col("common"), F.col("n_words"), 1)),
                 "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
             }
         )
         .withColumn(
             "kept",
-            ~F.col("base_failed")
-            & (F.coalesce("character_distance", F.lit(0.0)) + F.coalesce("word_distance", F.lit(0.0)) <= MOST_DISTANCE),
+            ~F.col("base_failed") & (characters + words <= MOST_DISTANCE) & (unlisted | (words <= most_words)),
         )
         .drop("characters", "common")
     )
@@ -180,7 +187,7 @@ def readable(docs: DataFrame) -> DataFrame:
     plain = docs.select([F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
     names = {c.lower(): f"c{i}" for i, c in enumerate(docs.columns)}
     measured = measure(plain, names["text"])
-    judged = judge(measured, language_references(measured, names["lang"]))
+    judged = judge(measured, language_references(measured, names["lang"]), names["lang"])
     # The partition id keeps the optimizer from copying the whole measurement into the filter.
     kept = judged.withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0)).where("kept")
     return kept.select([F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
