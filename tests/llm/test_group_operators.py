@@ -112,3 +112,22 @@ def test_licenses_by_notice_and_by_nearest_directory(spark):
         "a/b/c/COPYING": ("GPL-3.0", "notice", None),
         "top.txt": (None, None, None),
     }
+
+
+def test_every_row_of_repeated_keys_and_rare_lengths_counts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "FIT_ROWS", 5)
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 20)
+    pick = np.random.default_rng(12)
+    common, rare = pick.normal(size=(400, 8)), pick.normal(size=(40, 12))
+    rare = np.concatenate([rare, rare + pick.normal(size=rare.shape) * 0.1])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*common, *rare])]
+    rows += [(5, None, 1), (5, common[7].tolist(), 1), (5, common[5].tolist(), None), (None, common[5].tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").selectExpr("*", "1 AS id", "2 AS key")
+    found = vectors.near_vectors(table).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.n_links, r.component_id) for r in found if r.vec_id == 5) == [(0, 5), (0, 5), (0, 5), (1, 5)]
+    assert [(r.n_links, r.component_id) for r in found if r.vec_id in (7, None)] in ([(1, 5), (0, None)], [(0, None), (1, 5)])
+    unit = rare / np.linalg.norm(rare, axis=1, keepdims=True)
+    links = (unit @ unit.T >= vectors.LEAST_COSINE).sum(1) - 1
+    by_id = {r.vec_id: r.n_links for r in found}
+    assert sum(by_id[400 + i] for i in range(80)) >= 0.97 * links.sum() > 40

@@ -172,7 +172,7 @@ class ByteBpe:
     def _encode_plain(self, text: str) -> bytes:
         return b"".join([self._part(m[0]) for m in self.split.finditer(text)])
 
-    def _encode_words(self, text: str) -> bytes:
+    def encode_words(self, text: str) -> bytes:
         """A blank before a visible character always starts a new word."""
         head, *rest = text.split(" ")
         try:
@@ -184,9 +184,9 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text."""
         if not any(token in text for token in self.added):
-            return self._encode_words(text)
+            return self.encode_words(text)
         return b"".join(
-            array("I", [self.added[part]]).tobytes() if i % 2 else self._encode_words(part)
+            array("I", [self.added[part]]).tobytes() if i % 2 else self.encode_words(part)
             for i, part in enumerate(self.at_added.split(text))
         )
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import bpe, language, packing, quality, secrets, sharding, simhash, urls, vectors
+from tillpoint.llm import alignment, bpe, language, packing, quality, secrets, sharding, simhash, urls, vectors
 
 
 def tokenizer_file() -> str:
@@ -14,6 +14,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentencepiece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -62,3 +67,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address may be used."""
     return urls.page_verdicts(_table(spark, data_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual its links are."""
+    return alignment.token_alignment(_table(spark, data_dir, "documents"), tokenizer_file(), piece_file())

@@ -34,7 +34,7 @@ GROUP_PIECES = 2_000
 
 
 @lru_cache(maxsize=1)
-def _fast_encoder(spec: bytes) -> tuple[tiktoken.Encoding, ByteBpe]:
+def fast_encoder(spec: bytes) -> tuple[tiktoken.Encoding, ByteBpe]:
     bpe = codec(spec)
     added = set(bpe.added.values())
     ranks = {token: i for i, token in bpe.token_bytes.items() if i not in added}
@@ -43,7 +43,7 @@ def _fast_encoder(spec: bytes) -> tuple[tiktoken.Encoding, ByteBpe]:
 
 def encoded(text: str, spec: bytes) -> np.ndarray:
     """Ids of a text as unsigned 32-bit numbers."""
-    fast, exact = _fast_encoder(spec)
+    fast, exact = fast_encoder(spec)
     try:
         return fast.encode_to_numpy(text, allowed_special="all")
     except ValueError:  # its pattern matcher gives up on very long runs of white space

@@ -6,7 +6,9 @@ Spark's own partitions; ``frozen`` cuts lineage with a reliable checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,23 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """The same rows as a Parquet table in the shared checkpoint folder.
+
+    Smaller than a checkpoint where values repeat, and its size is known to the
+    planner. It is deleted when the block ends, so results must be stored by then.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def row_buckets(df: DataFrame, rows_each: int) -> int:
     """How many buckets of about ``rows_each`` rows hold ``df`` (at least one)."""
     return max(1, -(-df.count() // rows_each))

@@ -73,9 +73,10 @@ class Forest:
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) of every leaf that each vector belongs to, by row, then leaf."""
         at = self.projected(vectors)
-        level_zeros = np.zeros((self.trees, self.levels))
-        zeros = np.zeros((self.trees, (1 << self.own_levels) - 1)), level_zeros, level_zeros
-        thresholds, middles, margins = self.splits.get(vectors.shape[1], zeros)
+        # Projections of unit vectors lie around zero, about one apart; enough for sizes the sample missed.
+        middle = np.zeros((self.trees, self.levels))
+        usual = np.zeros((self.trees, (1 << self.own_levels) - 1)), middle, middle + SPILL
+        thresholds, middles, margins = self.splits.get(vectors.shape[1], usual)
         rows, leaves = [], []
         for tree in range(self.trees):
             row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
@@ -97,10 +98,14 @@ def unit(column: pa.Array) -> np.ndarray:
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector is there and has no null or non-finite component."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has a direction: finite components, not all zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.col(vector).isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def fitted_forest(entries: DataFrame) -> Forest:
@@ -172,18 +177,20 @@ def compare_leaf(table: pa.Table) -> pa.Table:
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
-    """(key, n_links, component_id, kept) of every vector.
+    """(key, n_links, component_id, kept) of every row.
 
     Vectors link if their labels are equal and not null and their cosine is at
-    least ``LEAST_COSINE``. Vectors without a direction, or without a label,
-    link with nothing. ``component_id`` is the smallest key reachable by links.
+    least ``LEAST_COSINE``. Vectors without a direction, a label or a key link
+    with nothing. ``component_id`` is the smallest key reachable by links. Rows
+    that repeat a key are vectors of their own; other columns are left out.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    valid = rows.where(usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
+    rows = vectors.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    links_with_some = usable("vector") & F.col("label").isNotNull() & F.col("key").isNotNull()
     same = ["label", "_x", "_y"]
-    named = valid.withColumns({"_x": F.xxhash64("vector"), "_y": F.xxhash64(F.lit(1), "vector")})
-    entries = frozen(named.groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    named = rows.where(links_with_some).withColumns({"_x": F.xxhash64("vector"), "_y": F.xxhash64(F.lit(1), "vector")})
+    distinct = named.groupBy(*same).agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    entries = frozen(distinct.withColumn("id", F.monotonically_increasing_id()))
     forest = spark.sparkContext.broadcast(fitted_forest(entries))
 
     def route(batches):
@@ -195,8 +202,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 cuts = np.searchsorted(row, np.arange(own.num_rows + 1)).astype(np.int32)
                 yield own.append_column("leaves", pa.ListArray.from_arrays(cuts, leaf))
 
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.drop("_x", "_y").schema)
-    routed = entries.drop("_x", "_y").mapInArrow(route, f"{columns}, leaves array<bigint>")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.drop("_x", "_y", "key").schema)
+    routed = entries.drop("_x", "_y", "key").mapInArrow(route, f"{columns}, leaves array<bigint>")
     in_leaf = routed.withColumns({"leaf": F.explode("leaves"), "size": F.size("vector")})
     group = ["label", "size", "leaf"]
     blocks = frozen(in_leaf.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
@@ -213,14 +220,11 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     )
     near = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
-    classes = entries.drop("vector").join(near, "id", "left").join(groups, "id", "left")
-    classes = classes.select(
-        *same,
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
-    )
-    alone = rows.join(valid.select("id"), "id", "left_anti").select(
-        "id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id")
+    classes = entries.drop("vector").join(near, "id", "left").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    least = classes.groupBy("group").agg(F.min("key").alias("component_id"))
+    classes = classes.join(least, "group").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
-    all_rows = named.select("id", *same).join(classes, same).select("id", "n_links", "component_id").union(alone)
-    return all_rows.select(F.col("id").alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    alone = rows.where(~links_with_some).select("key", F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component_id"))
+    all_rows = named.select("key", *same).join(classes, same).select("key", "n_links", "component_id").union(alone)
+    return all_rows.select(F.col("key").alias(key), "n_links", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
