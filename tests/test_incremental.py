@@ -1,7 +1,9 @@
 """Incremental merges: same lines as one cleaning of everything, stable keys, restartable."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import arrivals, raw_lines, rows
@@ -45,10 +47,9 @@ def test_merge_equals_one_cleaning_and_survives_a_stop(spark, scratch):
     assert _bag(again.clean_lines()) == _bag(clean_invoice_lines(union))
 
     prods = dict((r.stock_code, r.product_key) for r in again.dim_product().collect())
-    assert prods["B"] == 1 and prods["D"] == 2
-    assert prods["A"] == 3 and prods["C"] == 4 and prods[None] == 5
+    assert prods == {"B": 1, "D": 2, "A": 3, "C": 4, None: 5}
     custs = sorted(rows(again.dim_customer(), "customer_id", "customer_key"))
-    assert custs == [(10, 1), (20, 3), (30, 2)]
+    assert custs == [(10, 1), (20, 2), (30, 3)]
 
     fact = again.fact_sales()
     keys = [r.sales_key for r in fact.collect()]
@@ -72,78 +73,79 @@ def test_line_identity_agrees_with_exact_duplicates(spark):
     assert line_identity(lines).select("line_id").distinct().count() == drop_exact_duplicates(lines).count() == 5
 
 
-def test_a_step_taken_by_another_process_counts_once(spark, scratch):
+def _state(wh):
+    tables = [wh.fact_sales(), wh.dim_product(), wh.dim_customer(), wh.dim_date()]
+    return [_bag(wh.clean_lines())] + [sorted(map(tuple, t.collect()), key=repr) for t in tables]
+
+
+def test_result_does_not_depend_on_stops(spark, scratch):
     base, arr = raw_lines(spark, BASE), arrivals(spark, DELIVERED)
-    first, second = (IncrementalWarehouse(spark, f"{scratch}/inc") for _ in range(2))
-    first.initialize(base)
-    # The second one saw an empty log and comes late with its own starting point.
-    assert not second._commit(0, "init", f"{scratch}/never-read", 0)
-    lines = arr.where("batch_no = 1").select(*LINE_COLUMNS)
-    stale = len(second.progress())
-    assert first.merge_lines(lines, 1)
-    assert not second._commit(stale, "merge", f"{scratch}/never-read", 1)
-    assert second.apply_batches(arr) == 3
-    union = base.unionByName(arr.select(*LINE_COLUMNS))
-    assert _bag(first.clean_lines()) == _bag(clean_invoice_lines(union))
+    states = []
+    for n, stops in enumerate([(), (2,), (1, 1, 2)]):
+        for stop in [*stops, None]:
+            wh = IncrementalWarehouse(spark, f"{scratch}/inc{n}")
+            wh.initialize(base)
+            wh.apply_batches(arr, through=stop)
+        states.append(_state(wh))
+    assert all(s == states[0] for s in states)
 
 
-def test_batch_audit_counts_repeats(spark):
-    audit = {r.batch_no: r for r in batch_audit(raw_lines(spark, BASE), arrivals(spark, DELIVERED)).collect()}
-    assert (audit[1].messages, audit[1].repeats, audit[1].kept_lines) == (2, 1, 1)
-    assert (audit[2].repeats, audit[2].cancellations) == (1, 1)
-    assert audit[3].new_lines == 2
+def test_a_step_stopped_before_its_note_is_done_again(spark, scratch, monkeypatch):
+    base, arr = raw_lines(spark, BASE), arrivals(spark, DELIVERED)
+    whole = IncrementalWarehouse(spark, f"{scratch}/whole")
+    whole.initialize(base)
+    whole.apply_batches(arr)
+    wh = IncrementalWarehouse(spark, f"{scratch}/inc")
 
+    def stop(*_):
+        raise KeyboardInterrupt
 
-def _state(wh):
-    return (
-        _bag(wh.clean_lines()),
-        sorted(tuple(r) for r in wh.fact_sales().collect()),
-        sorted(tuple(r) for r in wh.dim_product().collect()),
-        sorted(tuple(r) for r in wh.dim_customer().collect()),
-    )
+    for step in (lambda: wh.initialize(base), lambda: wh.apply_batches(arr, through=2), lambda: wh.apply_batches(arr)):
+        with monkeypatch.context() as m:
+            m.setattr(wh, "_note", stop)
+            with pytest.raises(KeyboardInterrupt):
+                step()
+        step()
+    assert _state(wh) == _state(whole)
 
 
-def test_compaction_keeps_the_state_and_later_merges_continue(spark, scratch):
-    base = raw_lines(spark, BASE)
-    arr = arrivals(spark, DELIVERED)
+def test_two_processes_applying_the_same_batches_agree(spark, scratch, monkeypatch):
+    base, arr = raw_lines(spark, BASE), arrivals(spark, DELIVERED)
+    first, second = (IncrementalWarehouse(spark, f"{scratch}/inc") for _ in range(2))
+    first.initialize(base)
+    stale = second._progress()
+    first.apply_batches(arr)
+    before = _state(first)
+    # The second one still sees the progress from before the first one's run.
+    with monkeypatch.context() as m:
+        m.setattr(second, "_progress", lambda: stale)
+        second.add_lines(arr, 3)
+    assert _state(first) == _state(second) == before
+
+
+def test_a_later_delivery_gets_the_next_keys(spark, scratch):
+    base, arr = raw_lines(spark, BASE), arrivals(spark, DELIVERED)
     wh = IncrementalWarehouse(spark, f"{scratch}/inc")
     wh.initialize(base)
-    assert not wh.compact()  # only the starting folder: nothing to do
-    wh.apply_batches(arr, through=1)
-    wh.apply_batches(arr, through=2)
-    before = _state(wh)
-    first_fact = sorted(tuple(r) for r in wh.initial_fact().collect())
-
-    assert wh.compact()
-    assert len(wh._folders()) == 1
-    assert _state(wh) == before
-    assert wh.last_batch() == 2
-    counts = wh.part("product_counts")
-    assert counts.count() == counts.select("stock_code", "description").distinct().count()
-    assert sorted(tuple(r) for r in wh.initial_fact().collect()) == first_fact
-
-    # The last batch merges on top of the compacted folder as usual.
-    assert wh.apply_batches(arr) == 3
-    union = base.unionByName(arr.select(*LINE_COLUMNS))
-    assert _bag(wh.clean_lines()) == _bag(clean_invoice_lines(union))
-    keys = sorted(r.sales_key for r in wh.fact_sales().collect())
-    assert keys == list(range(1, len(keys) + 1))
-    prods = dict((r.stock_code, r.product_key) for r in wh.dim_product().collect())
-    assert prods["C"] == 4 and prods[None] == 5
+    wh.apply_batches(arr.where("batch_no <= 2"))
+    wh.apply_batches(arr)
+    assert dict(rows(wh.dim_product(), "stock_code", "product_key")) == {"B": 1, "D": 2, "A": 3, "C": 4, None: 5}
+    assert dict(rows(wh.dim_customer(), "customer_id", "customer_key")) == {10: 1, 30: 2, 20: 3}
 
 
-def test_unreadable_progress_log_is_an_error_not_a_fresh_start(spark, scratch):
-    import os
+def test_batch_audit_counts_repeats(spark):
+    audit = {r.batch_no: r for r in batch_audit(raw_lines(spark, BASE), arrivals(spark, DELIVERED)).collect()}
+    assert (audit[1].messages, audit[1].repeats, audit[1].kept_lines) == (2, 1, 1)
+    assert (audit[2].repeats, audit[2].cancellations) == (1, 1)
+    assert audit[3].new_lines == 2
 
-    import pytest
 
+def test_unreadable_progress_is_an_error_not_a_fresh_start(spark, scratch):
     wh = IncrementalWarehouse(spark, f"{scratch}/inc")
-    assert wh.progress() == []  # no log folder yet: a fresh start
-    os.makedirs(f"{scratch}/inc/_progress/entry-000000000")
-    # Made up for the test: a damaged log file.
-    with open(f"{scratch}/inc/_progress/entry-000000000/part-00000.parquet", "wb") as f:
+    assert wh.last_batch() is None  # nothing stored yet: a fresh start
+    os.makedirs(f"{scratch}/inc/progress")
+    # Made up for the test: a damaged file.
+    with open(f"{scratch}/inc/progress/part-00000.parquet", "wb") as f:
         f.write(b"not a parquet file")
-    with pytest.raises(Exception):
-        wh.progress()
     with pytest.raises(Exception):
         wh.initialize(raw_lines(spark, BASE))

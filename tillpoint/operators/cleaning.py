@@ -70,12 +70,12 @@ def derive_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("revenue", F.col("quantity").cast("double") * F.col("unit_price"))
 
 
-def clean_after_dedup(df: DataFrame) -> DataFrame:
-    """Steps 2-6 on lines that are already de-duplicated."""
+def clean_after_dedup(df: DataFrame, *carry: str) -> DataFrame:
+    """Steps 2-6 on lines that are already de-duplicated; the columns ``carry`` are kept as well."""
     out = derive_revenue(
         drop_non_transactions(flag_cancellations(normalize_text(drop_missing_description(df))))
     )
-    return out.select(*CLEAN_COLUMNS)
+    return out.select(*CLEAN_COLUMNS, *carry)
 
 
 def clean_invoice_lines(raw: DataFrame) -> DataFrame:

@@ -100,34 +100,27 @@ def fact_lines(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return joined.withColumn("date_key", date_key("invoice_date"))
 
 
-# sales_key order: invoice time, then invoice number; the remaining columns
+# Order of the sales keys: invoice time, then invoice number. The remaining columns
 # make the numbering reproducible, since rows still tied are equal. Stock
 # code order is product key order (keys follow codes, the null code last), so
 # lines can be numbered before the dimension joins.
-FACT_ORDER_COLUMNS = [
-    "invoice_date",
-    "invoice_no",
-    "stock_code",
-    "quantity",
-    "unit_price",
-    "customer_id",
-    "country",
-    "revenue",
-    "is_cancellation",
+LINE_ORDER = [
+    (column, True, True)
+    for column in (
+        "invoice_date",
+        "invoice_no",
+        "stock_code",
+        "quantity",
+        "unit_price",
+        "customer_id",
+        "country",
+        "revenue",
+        "is_cancellation",
+        "description",
+    )
 ]
 
 
-def number_lines(clean: DataFrame, line_id: str) -> DataFrame:
-    """Add sales_key 1..N to cleaned lines in (invoice_date, invoice_no) order.
-
-    ``line_id`` is a unique per-line id that ends the order, so range buckets
-    stay balanced even when one invoice, or one group of equal lines, holds a
-    large share of all lines.
-    """
-    order = [*[(c, True, True) for c in FACT_ORDER_COLUMNS], (line_id, True, True)]
-    return with_positions(clean, order, "sales_key")
-
-
 def finish_fact(lines: DataFrame) -> DataFrame:
     """Fact columns, in order, of keyed and numbered lines."""
     return lines.select(

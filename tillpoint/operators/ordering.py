@@ -42,23 +42,21 @@ def sort_columns(order: Sequence[tuple[str, bool, bool]]) -> list[Column]:
     return out
 
 
-def with_positions(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool, bool]],
-    name: str = "position",
-    total_name: str | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in the total order ``order``.
+Order = Sequence[tuple[str, bool, bool]]
 
-    ``order`` lists (column, ascending, nulls_last); its last columns must
-    identify a row. If ``total_name`` is given, the row count N is added.
+
+def in_ranges(df: DataFrame, order: Order, buckets: int | None = None) -> DataFrame:
+    """Rows in ordered range buckets, one per partition, frozen for ``number_ranges``.
+
+    ``order`` lists (column, ascending, nulls_last). Its columns together should
+    tell rows apart: rows equal in all of them share a bucket.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = sort_columns(order)
-    frozen = freeze(df.repartitionByRange(n, *order))
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return freeze(df.repartitionByRange(n, *sort_columns(order)))
 
+
+def number_ranges(frozen: DataFrame, order: Order, name: str = "position", total_name: str | None = None) -> DataFrame:
+    """Add each row's position to what ``in_ranges`` returned for the same ``order``."""
     counts = (
         frozen.select(F.spark_partition_id().alias("_bucket"))
         .groupBy("_bucket")
@@ -72,7 +70,7 @@ def with_positions(
         F.sum("_rows").over(Window.partitionBy()).alias("_total"),
     )
     numbered = (
-        frozen.sortWithinPartitions(*order)
+        frozen.sortWithinPartitions(*sort_columns(order))
         .withColumn("_bucket", F.spark_partition_id())
         .withColumn("_in_bucket", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
         .join(F.broadcast(offsets), "_bucket")
@@ -83,6 +81,17 @@ def with_positions(
     return numbered.drop("_bucket", "_in_bucket", "_offset", "_total")
 
 
+def with_positions(
+    df: DataFrame, order: Order, name: str = "position", total_name: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in the total order ``order``.
+
+    ``order`` lists (column, ascending, nulls_last); its last columns must
+    identify a row. If ``total_name`` is given, the row count N is added.
+    """
+    return number_ranges(in_ranges(df, order, buckets), order, name, total_name)
+
+
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     """SQL NTILE(tiles) from a 1-based position among ``total`` rows."""
     q = F.floor(total / F.lit(tiles))

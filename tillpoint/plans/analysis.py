@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators import cohorts, customers, rfm, sales, views
-from tillpoint.sources.warehouse import Warehouse, new_build_id
+from tillpoint.sources.warehouse import Warehouse, replace_table
 
 
 def reports(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -47,20 +47,13 @@ def reports(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def analysis_run(warehouse: Warehouse, output_root: str) -> DataFrame:
-    """Write every report of ``warehouse`` under a new run folder; (report, row_count)."""
-    spark = warehouse.spark
-    run = f"{output_root.rstrip('/')}/{new_build_id()}"
+def analysis_run(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Store every report of ``warehouse`` in ``folder``, in place of earlier ones; (report, row_count)."""
     warehouse.register(views=True)
     counts = []
     for name, build in reports(warehouse).items():
-        path = f"{run}/{name}"
-        build().write.mode("errorifexists").parquet(path)
-        counts.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-            .select(F.lit(name).alias("report"), "row_count")
-        )
+        stored = replace_table(build(), f"{folder}/{name}")
+        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)

@@ -1,10 +1,9 @@
 """Full rebuild of the star schema from raw invoice lines.
 
-Clean once, freeze the cleaned lines with a reliable checkpoint (the staging
-step; it also gives each line a stable id), write the three dimensions into a
-fresh build folder, join the lines to them as stored, so that Spark knows their
-sizes, write the fact table and publish the build. The staged lines are deleted
-then, and the stored tables are read back and counted.
+The cleaned lines are put in the fact table's order and frozen once. The three
+dimensions and the sales keys all read that copy, and the lines are joined to
+the dimensions as stored, so that Spark knows their sizes. The copy is deleted
+once the tables are stored; they are read back and counted.
 """
 
 from __future__ import annotations
@@ -14,51 +13,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillpoint.operators.cleaning import clean_invoice_lines
-from tillpoint.operators.dimensions import dim_customer, dim_date, dim_product, fact_lines, finish_fact, number_lines
+from tillpoint.operators.dimensions import LINE_ORDER, dim_customer, dim_date, dim_product, fact_lines, finish_fact
+from tillpoint.operators.ordering import in_ranges, number_ranges
 from tillpoint.operators.quality import orphan_check
 from tillpoint.operators.rfm import customer_rfm_view
-from tillpoint.session import freeze, temporary_checkpoints
-from tillpoint.sources.warehouse import (
-    SCORES,
-    Warehouse,
-    commit_build,
-    new_build_id,
-    warehouse_summary,
-    write_tables,
-)
+from tillpoint.session import temporary_checkpoints
+from tillpoint.sources.warehouse import SCORES, Warehouse, warehouse_summary
 
 log = logging.getLogger(__name__)
 
 
-def stage(clean: DataFrame) -> DataFrame:
-    """Freeze cleaned lines and give each a stable unique ``_line_id``."""
-    return freeze(clean).withColumn("_line_id", F.monotonically_increasing_id())
-
-
-def star_schema(
-    clean: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table
-) -> dict[str, DataFrame]:
-    """The four warehouse tables derived from cleaned lines.
-
-    ``keep`` gets each table's name and rows. It may store them and return the
-    stored table, which the next ones then read.
-    """
-    staging = stage(clean)
-    products = keep("dim_product", dim_product(staging))
-    customers = keep("dim_customer", dim_customer(staging))
-    dates = keep("dim_date", dim_date(staging))
-    fact = keep("fact_sales", finish_fact(fact_lines(number_lines(staging, "_line_id"), products, customers)))
-    return {
-        "dim_product": products,
-        "dim_customer": customers,
-        "dim_date": dates,
-        "fact_sales": fact,
-    }
-
-
 @dataclass
 class BuildResult:
     warehouse: Warehouse
@@ -66,33 +32,39 @@ class BuildResult:
     orphan_rows: int
 
 
-def build_from_clean(
-    clean: DataFrame, root: str, source: str = "", fingerprint: str = "", kind: str = "full", scores: bool = True
-) -> BuildResult:
-    """Write and publish a build from cleaned lines; report its sizes and orphans.
+def star_schema_of(lines: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> dict[str, DataFrame]:
+    """The four tables of cleaned lines that ``in_ranges`` has put in ``LINE_ORDER``.
 
-    Customer scores are stored with it, unless no views will be opened on it.
+    ``keep`` gets each table's name and rows. It may store them and return the
+    stored table, which the next ones then read.
     """
-    spark = clean.sparkSession
-    wh = Warehouse(spark, root, new_build_id())
-
-    def store(name: str, table: DataFrame) -> DataFrame:
-        write_tables(spark, root, {name: table}, wh.build_id)
-        return wh.table(name)
-
-    with temporary_checkpoints(spark):
-        tables = star_schema(clean, store)
-        if scores:
-            store(SCORES, customer_rfm_view(tables["fact_sales"]))
-    commit_build(spark, root, wh.build_id, source, fingerprint, kind)
-    orphans = orphan_check(wh.table("fact_sales")).first()["orphan_rows"]
+    products = keep("dim_product", dim_product(lines))
+    customers = keep("dim_customer", dim_customer(lines))
+    dates = keep("dim_date", dim_date(lines))
+    numbered = number_ranges(lines, LINE_ORDER, "sales_key")
+    fact = keep("fact_sales", finish_fact(fact_lines(numbered, products, customers)))
+    return {"dim_product": products, "dim_customer": customers, "dim_date": dates, "fact_sales": fact}
+
+
+def star_schema(clean: DataFrame) -> dict[str, DataFrame]:
+    """The four warehouse tables derived from cleaned lines, not stored."""
+    return star_schema_of(in_ranges(clean, LINE_ORDER))
+
+
+def build_from_clean(clean: DataFrame, path: str, fingerprint: str = "") -> BuildResult:
+    """Replace the warehouse in the folder ``path``; report its sizes and orphans."""
+    warehouse = Warehouse(clean.sparkSession, path.rstrip("/"))
+    warehouse.describe_source(None)
+    with temporary_checkpoints(clean.sparkSession):
+        star_schema_of(in_ranges(clean, LINE_ORDER), warehouse.replace)
+        warehouse.replace(SCORES, customer_rfm_view(warehouse.table("fact_sales")))
+    warehouse.describe_source(fingerprint)
+    orphans = orphan_check(warehouse.table("fact_sales")).first()["orphan_rows"]
     if orphans:
         log.warning("%d fact lines matched no product (null stock code)", orphans)
-    return BuildResult(wh, warehouse_summary(wh), int(orphans))
+    return BuildResult(warehouse, warehouse_summary(warehouse), int(orphans))
 
 
-def build_warehouse(
-    raw: DataFrame, root: str, source: str = "", fingerprint: str = ""
-) -> BuildResult:
-    """Clean raw invoice lines and rebuild the whole warehouse under ``root``."""
-    return build_from_clean(clean_invoice_lines(raw), root, source, fingerprint)
+def build_warehouse(raw: DataFrame, path: str, fingerprint: str = "") -> BuildResult:
+    """Clean raw invoice lines and rebuild the whole warehouse in the folder ``path``."""
+    return build_from_clean(clean_invoice_lines(raw), path, fingerprint)

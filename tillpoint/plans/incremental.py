@@ -1,92 +1,56 @@
-"""Incremental warehouse: merge delivered batches into a stored build.
-
-State lives under one root folder:
-
-* ``init/<id>``: the starting point, derived from a full build: the cleaned
-  lines, the identities of every raw line loaded, (code, description) and
-  (customer, country) line counts, and the build's dimensions and fact;
-* ``merges/<id>``: one folder per merge with only what that merge adds;
-* ``compacted/<id>``: the whole live state rewritten into one folder by
-  ``compact``, with the line counts summed per key;
-* ``_progress``: an append-only log with one numbered entry per step; a merge
-  counts once its entry, naming its folder and the last batch it applied, is
-  added. Of two processes that took the same step, one adds the entry and the
-  other starts again from the new state. Folders without a row
-  are ignored, so a merge stopped half-way leaves no trace and is redone.
-  The state is the folder of the newest ``compact`` row (or the ``init``
-  folder) plus every folder committed after it.
-
-A merge takes every pending batch (batch_no above the last applied one,
-optionally up to a limit) in batch_no order, drops lines already loaded
-(compared by a binary SHA-256 identity of the eight raw columns, null
-distinct from empty), cleans the rest and appends new fact rows. Existing
-surrogate keys never change; new codes and customers get the next keys in
-ascending order; new sales keys lie above every existing one. Dimension attributes are the
-most frequent value over all lines, from the accumulated counts.
+"""Incremental warehouse: apply delivered batches to a stored build.
+
+One folder holds:
+
+* ``base``: the star schema of the lines loaded first;
+* ``lines``: every cleaned line with its identity and sales key, one partition
+  for each batch (0: the lines loaded first);
+* ``keyed``: for each time that keys were given, what the batches since the
+  last time add to the dimensions and the fact table;
+* ``progress``: the last batch applied, and the last one whose products and
+  customers have their keys.
+
+Every write replaces a folder that is named after its batch, and only then is
+the progress noted, so a step that was stopped is simply done again. A line
+belongs to the first batch that delivers it, and its sales key follows from
+batch and content. Batches may therefore be applied one by one or many at
+once, with the same result.
+
+Products and customers get keys when the last delivered batch is applied:
+new ones follow the existing keys in ascending order, wherever a run stopped in
+between. Dimension attributes are the most frequent value over all lines, from
+counts that are kept with the keys.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.operators.cleaning import clean_after_dedup, clean_invoice_lines, drop_exact_duplicates
-from tillpoint.operators.dimensions import FACT_ORDER_COLUMNS, dim_date, fact_lines, most_frequent_value
-from tillpoint.operators.ordering import with_positions
-from tillpoint.plans.build import build_from_clean, stage
-from tillpoint.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LINE_COLUMNS
+from tillpoint.operators.cleaning import clean_after_dedup, drop_exact_duplicates
+from tillpoint.operators.dimensions import LINE_ORDER, dim_date, fact_lines, finish_fact
+from tillpoint.operators.ordering import in_ranges, number_ranges, with_positions
+from tillpoint.plans.build import star_schema_of
+from tillpoint.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA, LINE_COLUMNS
 from tillpoint.session import freeze, temporary_checkpoints
-from tillpoint.sources.warehouse import add_entry, new_build_id, read_log
-
-_PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("last_batch", T.LongType()),
-        T.StructField("stream_batch", T.LongType()),
-        T.StructField("fingerprint", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+from tillpoint.sources.warehouse import Warehouse, read_if_stored, replace_table
 
-_PARTS = (
-    "clean_lines",
-    "line_ids",
-    "product_counts",
-    "customer_counts",
-    "product_keys",
-    "customer_keys",
-    "fact_sales",
+_LINES = T.StructType(
+    CLEAN_LINE_SCHEMA.fields
+    + [T.StructField("line_id", T.BinaryType()), T.StructField("sales_key", T.LongType()), T.StructField("batch_no", T.LongType())]
 )
-
-
-# Identities are stored by sale month, so that a merge reads only the months it delivers.
-_ID_SCHEMA = "line_id binary, sale_month int"
-
-
-def _save(parts: dict[str, DataFrame], folder: str) -> None:
-    """Write state parts into a fresh folder."""
-    for name, df in parts.items():
-        if name == "line_ids":
-            # One or few files for each month, however many tasks hold its lines.
-            by_month = df.hint("rebalance", F.col("sale_month"))
-            by_month.write.mode("errorifexists").partitionBy("sale_month").parquet(f"{folder}/{name}")
-        else:
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+_PROGRESS = "applied bigint, keyed bigint"
+# Dimension, its key, its attribute.
+_MEMBERS = (("product", "stock_code", "description"), ("customer", "customer_id", "country"))
 
 
 def line_identity(df: DataFrame) -> DataFrame:
     """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '').
 
     Lines are equal exactly if ``drop_exact_duplicates`` says so: times count to
-    the microsecond, and a price of minus zero is zero.
-
-    Kept as the 32 raw digest bytes rather than 64 hex characters: the set of
-    loaded identities grows with every load and is shuffled by each merge.
+    the microsecond, and a price of minus zero is zero. The 32 raw digest bytes
+    take half the space of hex characters.
     """
     exact = {
         "invoice_date": F.col("invoice_date").cast("string"),
@@ -96,224 +60,161 @@ def line_identity(df: DataFrame) -> DataFrame:
     return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)))
 
 
-def _sale_month(date: str = "invoice_date") -> Column:
-    """Months since year 0; equal lines share it."""
-    return (F.year(date) * 12 + F.month(date)).alias("sale_month")
-
-
 class IncrementalWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = Warehouse(spark, f"{self.root}/base")
 
-    # progress log ------------------------------------------------------------
+    # progress ------------------------------------------------------------------
 
-    def progress(self) -> list:
-        log = read_log(self.spark, f"{self.root}/_progress", _PROGRESS_SCHEMA)
-        return [] if log is None else sorted(log.collect(), key=lambda r: r["seq"])
+    def _progress(self) -> tuple[int | None, int | None]:
+        """(last batch applied, last batch with keys); None before the start."""
+        notes = read_if_stored(self.spark, f"{self.root}/progress", _PROGRESS)
+        return tuple(notes.agg(F.max("applied"), F.max("keyed")).first())
 
-    def _commit(self, seq, kind, folder, last_batch, stream_batch=None, fingerprint="") -> bool:
-        """Add step ``seq``; False if another process has taken it meanwhile."""
-        row = (seq, kind, folder, last_batch, stream_batch, fingerprint, _dt.datetime.now(_dt.timezone.utc))
-        return add_entry(self.spark, f"{self.root}/_progress", f"{seq:09d}", row, _PROGRESS_SCHEMA)
+    def _note(self, applied: int, keyed: int) -> None:
+        note = self.spark.createDataFrame([(applied, keyed)], _PROGRESS)
+        note.coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
 
     def last_batch(self) -> int | None:
-        p = self.progress()
-        return max(r["last_batch"] for r in p) if p else None
-
-    def stream_batches(self) -> set[int]:
-        return {r["stream_batch"] for r in self.progress() if r["stream_batch"] is not None}
-
-    def initialized(self) -> bool:
-        return bool(self.progress())
-
-    # state -------------------------------------------------------------------
+        return self._progress()[0]
 
-    def _folders(self) -> list[str]:
-        rows = self.progress()
-        start = max((i for i, r in enumerate(rows) if r["kind"] == "compact"), default=0)
-        return [r["folder"] for r in rows[start:]]
+    # state ---------------------------------------------------------------------
 
-    def _init_folder(self) -> str:
-        return next(r["folder"] for r in self.progress() if r["kind"] == "init")
+    def _lines(self, after: int = -1, through: int | None = None) -> DataFrame:
+        lines = self.spark.read.schema(_LINES).parquet(f"{self.root}/lines").where(F.col("batch_no") > after)
+        return lines.where(F.col("batch_no") <= (self.last_batch() if through is None else through))
 
-    def part(self, name: str) -> DataFrame:
-        """Union of one state part over every committed folder."""
-        reader = self.spark.read.schema(_ID_SCHEMA) if name == "line_ids" else self.spark.read
-        frames = [reader.parquet(f"{f}/{name}") for f in self._folders()]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def _keyed(self, name: str) -> DataFrame:
+        """What the start and every round of keys since then add to ``name``."""
+        keyed = self.spark.read.option("basePath", f"{self.root}/keyed/{name}").parquet(f"{self.root}/keyed/{name}")
+        return keyed.where(F.col("through") <= self._progress()[1]).drop("through")
 
     def clean_lines(self) -> DataFrame:
-        return self.part("clean_lines")
+        return self._lines().select(*CLEAN_COLUMNS)
 
     def initial_clean_lines(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._init_folder()}/clean_lines")
+        return self._lines(through=0).select(*CLEAN_COLUMNS)
 
     def initial_fact(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._init_folder()}/fact_sales")
+        return self.base.table("fact_sales")
+
+    def new_fact(self) -> DataFrame:
+        """Fact rows of the batches applied since the start."""
+        return finish_fact(self._keyed("fact_sales"))
 
     def fact_sales(self) -> DataFrame:
-        return self.part("fact_sales")
+        return self.initial_fact().unionByName(self.new_fact())
+
+    def _dimension(self, name: str, key: str, attribute: str) -> DataFrame:
+        """Members with their keys and most frequent attribute (ties: the smallest, null first)."""
+        counts = self._keyed(f"{name}_counts").groupBy(key, attribute).agg(F.sum("n").alias("n"))
+        order = F.struct((-F.col("n")).alias("n"), F.col(attribute).alias("value"))
+        best = counts.groupBy(F.col(key).alias("_key")).agg(F.min(order).alias("_best"))
+        keys = self._keys(name, key)
+        return keys.join(best, keys[key].eqNullSafe(best["_key"])).select(f"{name}_key", key, F.col("_best.value").alias(attribute))
+
+    def _keys(self, name: str, key: str) -> DataFrame:
+        first = self.base.table(f"dim_{name}").select(f"{name}_key", key)
+        return first.unionByName(self._keyed(f"{name}_keys"))
 
     def dim_product(self) -> DataFrame:
-        counts = self.part("product_counts").groupBy("stock_code", "description").agg(F.sum("n").alias("n"))
-        best = _best(counts, "stock_code", "description")
-        keys = self.part("product_keys")
-        return keys.join(best, keys["stock_code"].eqNullSafe(best["_k"]), "left").select(
-            "product_key", "stock_code", "description"
-        )
+        return self._dimension(*_MEMBERS[0])
 
     def dim_customer(self) -> DataFrame:
-        counts = self.part("customer_counts").groupBy("customer_id", "country").agg(F.sum("n").alias("n"))
-        best = _best(counts, "customer_id", "country")
-        keys = self.part("customer_keys")
-        return keys.join(best, keys["customer_id"] == best["_k"], "left").select(
-            "customer_key", "customer_id", "country"
-        )
+        return self._dimension(*_MEMBERS[1])
 
     def dim_date(self) -> DataFrame:
         return dim_date(self.clean_lines())
 
-    # writing -----------------------------------------------------------------
+    # writing -------------------------------------------------------------------
 
-    def _write(self, parts: dict[str, DataFrame]) -> str:
-        folder = f"{self.root}/merges/{new_build_id()}"
-        _save(parts, folder)
-        return folder
+    def _add(self, name: str, rows: DataFrame, through: int) -> None:
+        replace_table(rows, f"{self.root}/keyed/{name}/through={through}")
 
-    def initialize(self, raw: DataFrame, fingerprint: str = "") -> None:
+    def _store_lines(self, lines: DataFrame) -> None:
+        """Write numbered lines, each batch in place of its own partition."""
+        writer = lines.select(*_LINES.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_no").parquet(f"{self.root}/lines")
+
+    def initialize(self, raw: DataFrame) -> None:
         """Start from a full build of ``raw`` (no-op when already started)."""
-        if self.initialized():
+        if self.last_batch() is not None:
             return
-        folder = f"{self.root}/init/{new_build_id()}"
-        # Clean once: the stored cleaned lines feed the build and every count,
-        # so the raw table is not cleaned again for each derived part.
-        clean_invoice_lines(raw).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(
-            f"{folder}/clean_lines"
-        )
-        clean = self.spark.read.parquet(f"{folder}/clean_lines")
-        build = build_from_clean(clean, f"{self.root}/base", kind="base", scores=False).warehouse
-        parts = {
-            "line_ids": line_identity(drop_exact_duplicates(raw)).select("line_id", _sale_month()),
-            "product_counts": clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
-            "customer_counts": clean.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", "country")
-            .agg(F.count(F.lit(1)).alias("n")),
-            "product_keys": build.table("dim_product").select("product_key", "stock_code"),
-            "customer_keys": build.table("dim_customer").select("customer_key", "customer_id"),
-            "fact_sales": build.table("fact_sales"),
-        }
-        _save(parts, folder)
-        # If another process was first, its equal starting point counts.
-        self._commit(0, "init", folder, 0, fingerprint=fingerprint)
-
-    def merge_lines(self, lines: DataFrame, last_batch: int, stream_batch: int | None = None) -> bool:
-        """Merge raw lines (eight columns) as one committed step.
-
-        False, with nothing merged, if another process changed the state meanwhile.
-        """
-        seq = len(self.progress())
         with temporary_checkpoints(self.spark):
-            folder = self._write(self._merged(lines))
-        return self._commit(seq, "merge", folder, last_batch, stream_batch)
-
-    def _merged(self, lines: DataFrame) -> dict[str, DataFrame]:
-        """What new lines add to each part of the state."""
-        # The calendar bounds the months that reach the driver.
-        months = [r[0] for r in lines.select(_sale_month()).distinct().collect()]
-        same_month = F.col("sale_month").isin([m for m in months if m is not None])
-        if None in months:
-            same_month |= F.col("sale_month").isNull()
-        seen = self.part("line_ids").where(same_month).select("line_id")
-        incoming = line_identity(lines.select(*LINE_COLUMNS)).dropDuplicates(["line_id"])
-        fresh = freeze(incoming.join(seen, "line_id", "left_anti"))
-        new_clean = stage(clean_after_dedup(fresh.select(*LINE_COLUMNS)))
-
-        pkeys, ckeys = self.part("product_keys"), self.part("customer_keys")
-        max_p = pkeys.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("_base"))
-        max_c = ckeys.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("_base"))
-        max_s = self.fact_sales().agg(F.coalesce(F.max("sales_key"), F.lit(0)).alias("_base"))
-
-        codes = new_clean.select("stock_code").distinct()
-        new_codes = codes.join(pkeys, codes["stock_code"].eqNullSafe(pkeys["stock_code"]), "left_anti")
-        new_pkeys = _keyed(new_codes, [("stock_code", True, True)], "product_key", max_p)
-        custs = new_clean.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        new_custs = custs.join(ckeys, "customer_id", "left_anti")
-        new_ckeys = _keyed(new_custs, [("customer_id", True, True)], "customer_key", max_c)
-
-        all_p = pkeys.unionByName(new_pkeys.select("product_key", "stock_code"))
-        all_c = ckeys.unionByName(new_ckeys.select("customer_key", "customer_id"))
-        order = [(x, True, True) for x in FACT_ORDER_COLUMNS] + [("_line_id", True, True)]
-        numbered = with_positions(new_clean, order, "_pos").crossJoin(F.broadcast(max_s))
-        numbered = numbered.withColumn("sales_key", (F.col("_base") + F.col("_pos")).cast("bigint"))
-        fact = fact_lines(numbered, all_p, all_c).select(*FACT_COLUMNS)
-
-        return {
-            "clean_lines": new_clean.select(*CLEAN_COLUMNS),
-            "line_ids": fresh.select("line_id", _sale_month()),
-            "product_counts": new_clean.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n")),
-            "customer_counts": new_clean.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", "country")
-            .agg(F.count(F.lit(1)).alias("n")),
-            "product_keys": new_pkeys.select("product_key", "stock_code"),
-            "customer_keys": new_ckeys.select("customer_key", "customer_id"),
-            "fact_sales": fact,
-        }
-
-    def compact(self) -> bool:
-        """Rewrite the live state into one folder; False when it already is one.
-
-        Each merge adds a folder of small files, and every read and merge
-        opens them all. Compaction unions each part once, sums the line
-        counts per (key, value) and writes the result as one new folder that
-        the next progress row makes current. Keys, lines and the applied
-        batches are unchanged; a compaction stopped before its row is
-        appended is ignored like a stopped merge.
-        """
-        seq = len(self.progress())
-        if len(self._folders()) <= 1:
-            return False
-        parts = {name: self.part(name) for name in _PARTS}
-        for name, key, attr in (
-            ("product_counts", "stock_code", "description"),
-            ("customer_counts", "customer_id", "country"),
-        ):
-            parts[name] = parts[name].groupBy(key, attr).agg(F.sum("n").alias("n"))
-        folder = f"{self.root}/compacted/{new_build_id()}"
-        _save(parts, folder)
-        return self._commit(seq, "compact", folder, self.last_batch() or 0)
+            clean = clean_after_dedup(line_identity(drop_exact_duplicates(raw)), "line_id")
+            ordered = in_ranges(clean, LINE_ORDER)
+            star_schema_of(ordered, self.base.replace)
+            self._store_lines(number_ranges(ordered, LINE_ORDER, "sales_key").withColumn("batch_no", F.lit(0).cast("bigint")))
+            self._count_members(ordered, 0)
+            for name, key, _ in _MEMBERS:
+                self._add(f"{name}_keys", self.base.table(f"dim_{name}").select(f"{name}_key", key).limit(0), 0)
+            self._add("fact_sales", self.initial_fact().limit(0), 0)
+        self._note(0, 0)
+
+    def _count_members(self, lines: DataFrame, through: int) -> None:
+        """Store how many lines carry each attribute of a product or customer."""
+        for name, key, attribute in _MEMBERS:
+            known = lines if name == "product" else lines.where(F.col(key).isNotNull())
+            self._add(f"{name}_counts", known.groupBy(key, attribute).agg(F.count(F.lit(1)).alias("n")), through)
 
     def apply_batches(self, arrivals: DataFrame, through: int | None = None) -> int:
-        """Merge every pending batch (up to ``through``) in batch_no order; returns the last applied."""
-        done = self.last_batch() or 0
-        pending = arrivals.where(F.col("batch_no") > done)
-        if through is not None:
-            pending = pending.where(F.col("batch_no") <= through)
-        top = pending.agg(F.max("batch_no").alias("b")).first()["b"]
-        if top is None:
-            return done
-        if not self.merge_lines(pending.select(*LINE_COLUMNS), int(top)):
-            return self.apply_batches(arrivals, through)
-        return int(top)
-
-
-def _best(counts: DataFrame, key: str, attr: str) -> DataFrame:
-    best = counts.groupBy(key).agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col(attr).alias("v"))).alias("_best")
-    )
-    return best.select(F.col(key).alias("_k"), F.col("_best.v").alias(attr))
-
-
-def _keyed(df: DataFrame, order, name: str, base: DataFrame) -> DataFrame:
-    """Number rows after the current maximum key, in ``order``."""
-    placed = with_positions(df, order, "_pos").crossJoin(F.broadcast(base))
-    return placed.withColumn(name, (F.col("_base") + F.col("_pos")).cast("bigint")).drop("_pos", "_base")
+        """Apply every pending batch in batch_no order; returns the last one applied.
 
-
-__all__ = ["IncrementalWarehouse", "line_identity", "most_frequent_value"]
+        With ``through``, later batches stay pending, and new products and
+        customers wait for their keys until the last delivered one is applied.
+        """
+        delivered = arrivals.agg(F.max("batch_no")).first()[0] or 0
+        self.add_lines(arrivals, delivered if through is None else min(through, delivered))
+        if self.last_batch() >= delivered:
+            self.give_keys()
+        return self.last_batch()
+
+    def add_lines(self, arrivals: DataFrame, last: int) -> None:
+        """Store the new lines of the pending batches up to ``last``."""
+        done, keyed = self._progress()
+        if last > done:
+            pending = arrivals.where((F.col("batch_no") > done) & (F.col("batch_no") <= last))
+            with temporary_checkpoints(self.spark):
+                self._store_lines(self._new_lines(pending, done))
+            self._note(last, keyed)
+
+    def _new_lines(self, arrivals: DataFrame, done: int) -> DataFrame:
+        """Cleaned and numbered lines that no batch up to ``done`` has delivered."""
+        first = line_identity(arrivals).groupBy("line_id", *LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no"))
+        stored = self._lines(through=done)
+        fresh = first.join(stored.select("line_id"), "line_id", "left_anti")
+        above = stored.agg(F.coalesce(F.max("sales_key"), F.lit(0)).alias("_above"))
+        order = [("batch_no", True, True), *LINE_ORDER]
+        placed = with_positions(clean_after_dedup(fresh, "line_id", "batch_no"), order, "_place")
+        # A single row meets all lines.
+        return placed.crossJoin(F.broadcast(above)).withColumn("sales_key", F.col("_above") + F.col("_place"))
+
+    def give_keys(self) -> None:
+        """Give keys to new products and customers, and add the lines applied since the last time to the fact table."""
+        through, keyed = self._progress()
+        if through > keyed:
+            with temporary_checkpoints(self.spark):
+                self._add_keyed(keyed, through)
+            self._note(through, through)
+
+    def _add_keyed(self, keyed: int, through: int) -> None:
+        lines = self._lines(after=keyed, through=through)
+        self._count_members(lines, through)
+        all_keys = {}
+        for name, key, _ in _MEMBERS:
+            known = self._keys(name, key)
+            members = lines.select(key).distinct()
+            if name == "customer":
+                members = members.where(F.col(key).isNotNull())
+            new = members.join(known.select(F.col(key).alias("_known")), F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+            above = known.agg(F.coalesce(F.max(f"{name}_key"), F.lit(0)).alias("_above"))
+            placed = with_positions(new, [(key, True, True)], "_place").crossJoin(F.broadcast(above))
+            new = freeze(placed.select((F.col("_above") + F.col("_place")).alias(f"{name}_key"), key))
+            self._add(f"{name}_keys", new, through)
+            all_keys[name] = known.unionByName(new)
+        self._add("fact_sales", finish_fact(fact_lines(lines, all_keys["product"], all_keys["customer"])), through)
 
 
 # SQL statements of the merged result, for checking against an independent engine:

@@ -3,10 +3,9 @@
 ``data_dir`` is a folder holding the raw tables as Parquet
 (``invoice_lines.parquet``, ``invoice_arrivals.parquet``,
 ``invoice_csv_lines.parquet``). Report jobs read the stored warehouse built
-from that folder: the newest committed build whose source fingerprint (file
-paths, sizes and modification times) matches, building one first when none
-does. Reports therefore never rebuild the warehouse per query, and a changed
-source is never read through a stale build.
+from that folder. It is built first where none is stored or the lines have
+changed since, so reports share one build and never show outdated figures.
+``warehouse_summary`` and ``query_warehouse`` open what is stored as it is.
 """
 
 from __future__ import annotations
@@ -22,13 +21,9 @@ from tillpoint.plans.build import build_warehouse as _build
 from tillpoint.session import temporary_checkpoints, warehouse_root
 from tillpoint.sources.invoices import read_invoice_lines, source_fingerprint
 from tillpoint.schemas import LINE_COLUMNS
-from tillpoint.sources.warehouse import (
-    Warehouse,
-    latest_build,
-    new_build_id,
-    query_warehouse as _query,
-    warehouse_summary as _summary,
-)
+from tillpoint.sources.warehouse import Warehouse, replace_table
+from tillpoint.sources.warehouse import query_warehouse as _query
+from tillpoint.sources.warehouse import warehouse_summary as _summary
 
 _lock = threading.Lock()
 
@@ -60,37 +55,35 @@ def warehouse_location(spark: SparkSession, data_dir: str, flavour: str = "lines
     return f"{warehouse_root(spark)}/{flavour}-{tag}"
 
 
+# What each application has opened last: the folder and the fingerprint of its source.
+_opened: dict[str, tuple[str, str]] = {}
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild from invoice_lines; one row per stored table with its row count."""
     with _lock:
-        root = warehouse_location(spark, data_dir)
-        fp = source_fingerprint(spark, lines_path(data_dir))
-        result = _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp)
-        _known_builds[(spark.sparkContext.applicationId, root, fp)] = result.warehouse.build_id
-        return result.summary
+        _opened.pop(spark.sparkContext.applicationId, None)
+        fingerprint = source_fingerprint(spark, lines_path(data_dir))
+        return _build(raw_lines(spark, data_dir), warehouse_location(spark, data_dir), fingerprint).summary
 
 
-# Committed builds found in this session, by (application, root, fingerprint).
-_known_builds: dict[tuple[str, str, str], str] = {}
-# The build whose tables and views each application has registered.
-_registered: dict[str, str] = {}
+def warehouse(spark: SparkSession, data_dir: str, as_stored: bool = False) -> Warehouse:
+    """The stored warehouse of ``data_dir`` with its tables and views registered.
 
-
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The stored warehouse of ``data_dir``, built first if no current build exists."""
+    It is built first if the lines have changed since the last build, or, with
+    ``as_stored``, only if there has never been one.
+    """
     with _lock:
-        root = warehouse_location(spark, data_dir)
-        fp = source_fingerprint(spark, lines_path(data_dir))
-        memo = (spark.sparkContext.applicationId, root, fp)
-        build = _known_builds.get(memo) or latest_build(spark, root, fp)
-        if build is None:
-            build = _build(raw_lines(spark, data_dir), root, lines_path(data_dir), fp).warehouse.build_id
-        _known_builds[memo] = build
-        opened = Warehouse(spark, root, build)
-        if _registered.get(memo[0]) != opened.path:
-            opened.register()
-            _registered[memo[0]] = opened.path
-        return opened
+        application, stored = spark.sparkContext.applicationId, Warehouse(spark, warehouse_location(spark, data_dir))
+        current = source_fingerprint(spark, lines_path(data_dir))
+        if _opened.get(application) != (stored.path, current):
+            source = stored.source()
+            if source is None or source != current and not as_stored:
+                _build(raw_lines(spark, data_dir), stored.path, current)
+                source = current
+            stored.register()
+            _opened[application] = stored.path, source
+        return stored
 
 
 def _fact(spark, data_dir):
@@ -151,13 +144,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored table with its row count, read from storage."""
-    return _summary(warehouse(spark, data_dir))
+    return _summary(warehouse(spark, data_dir, as_stored=True))
 
 
 def query_warehouse(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
     """Ad-hoc SQL over the stored tables and views; by default a preview of monthly KPIs."""
     sql = sql or "SELECT * FROM monthly_kpi_view ORDER BY month_start LIMIT 5"
-    return _query(warehouse(spark, data_dir), sql)
+    return _query(warehouse(spark, data_dir, as_stored=True), sql)
 
 
 # Sales reports ----------------------------------------------------------------
@@ -343,11 +336,10 @@ def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined CSV lines, written to the quarantine folder and read back."""
-    root = warehouse_location(spark, data_dir, "csv")
+    """CSV lines that can't be parsed, stored in quarantine and read back."""
     with temporary_checkpoints(spark):
         bad = _loads.parse_frozen(csv_lines(spark, data_dir)).bad_lines
-        return _loads.quarantine(bad, f"{root}/quarantine")
+        return replace_table(bad, warehouse_location(spark, data_dir, "quarantine"))
 
 
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +351,7 @@ def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     with _lock:
         root = warehouse_location(spark, data_dir, "csv")
         fp = source_fingerprint(spark, csv_lines_path(data_dir))
-        return _loads.csv_to_warehouse(csv_lines(spark, data_dir), root, csv_lines_path(data_dir), fp).summary()
+        return _loads.csv_to_warehouse(csv_lines(spark, data_dir), root, fp).summary()
 
 
 def build_warehouse_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +365,6 @@ def build_warehouse_all_sources(spark: SparkSession, data_dir: str) -> DataFrame
             csv_lines(spark, data_dir),
             arrivals(spark, data_dir),
             root,
-            ",".join(paths),
             fp,
         )
         return result.summary()
@@ -445,7 +436,7 @@ def incremental_warehouse(spark: SparkSession, data_dir: str) -> IncrementalWare
         fp = source_fingerprint(spark, *paths)
         root = warehouse_location(spark, data_dir, "inc-" + fp[:12])
         wh = IncrementalWarehouse(spark, root)
-        wh.initialize(raw_lines(spark, data_dir), fp)
+        wh.initialize(raw_lines(spark, data_dir))
         wh.apply_batches(arrivals(spark, data_dir))
         return wh
 
@@ -479,8 +470,7 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = wh.dim_product().select("product_key", "stock_code")
     stored = wh.fact_sales().drop("stock_code").join(codes, "product_key", "left")
     found = _feed.line_differences(source, stored)
-    folder = f"{wh.root}/reconciliation/{new_build_id()}"
-    found.where("missing_lines + surplus_lines > 0").write.parquet(folder)
+    replace_table(found.where("missing_lines + surplus_lines > 0"), f"{wh.root}/reconciliation")
     return _feed.monthly_reconciliation(found)
 
 
@@ -536,4 +526,4 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillpoint.plans.analysis import analysis_run as _run
 
     wh = warehouse(spark, data_dir)
-    return _run(wh, f"{wh.root}/analysis")
+    return _run(wh, f"{wh.path}/analysis")

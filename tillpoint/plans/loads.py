@@ -18,7 +18,7 @@ from tillpoint.plans.build import BuildResult, build_from_clean
 from tillpoint.schemas import LINE_COLUMNS
 from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.csv_export import ParsedCsv, parse_csv_lines, split_parsed
-from tillpoint.sources.warehouse import new_build_id
+from tillpoint.sources.warehouse import replace_table
 
 
 def parse_frozen(csv_lines: DataFrame) -> ParsedCsv:
@@ -26,13 +26,6 @@ def parse_frozen(csv_lines: DataFrame) -> ParsedCsv:
     return split_parsed(freeze(parse_csv_lines(csv_lines)))
 
 
-def quarantine(bad: DataFrame, folder: str) -> DataFrame:
-    """Write rejected lines (file, line number, text) to a fresh folder; read them back."""
-    path = f"{folder}/{new_build_id()}"
-    bad.write.mode("errorifexists").parquet(path)
-    return bad.sparkSession.read.parquet(path)
-
-
 @dataclass
 class LoadResult:
     build: BuildResult
@@ -45,14 +38,12 @@ class LoadResult:
         return self.build.summary.unionByName(bad)
 
 
-def csv_to_warehouse(csv_lines: DataFrame, root: str, source: str = "", fingerprint: str = "") -> LoadResult:
+def csv_to_warehouse(csv_lines: DataFrame, path: str, fingerprint: str = "") -> LoadResult:
     """Parse CSV export lines, quarantine the malformed ones, rebuild the warehouse."""
     with temporary_checkpoints(csv_lines.sparkSession):
         parsed = parse_frozen(csv_lines)
-        bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
-        build = build_from_clean(
-            clean_invoice_lines(parsed.lines.select(*LINE_COLUMNS)), root, source, fingerprint, "csv"
-        )
+        bad = replace_table(parsed.bad_lines, f"{path}/bad_lines")
+        build = build_from_clean(clean_invoice_lines(parsed.lines.select(*LINE_COLUMNS)), path, fingerprint)
     return LoadResult(build, bad)
 
 
@@ -60,8 +51,7 @@ def build_all_sources(
     lines: DataFrame,
     csv_lines: DataFrame,
     arrivals: DataFrame,
-    root: str,
-    source: str = "",
+    path: str,
     fingerprint: str = "",
 ) -> LoadResult:
     """Rebuild from loaded lines, parsed CSV exports and every delivered batch at once.
@@ -71,13 +61,13 @@ def build_all_sources(
     """
     with temporary_checkpoints(lines.sparkSession):
         parsed = parse_frozen(csv_lines)
-        bad = quarantine(parsed.bad_lines, f"{root}/quarantine")
+        bad = replace_table(parsed.bad_lines, f"{path}/bad_lines")
         union = (
             lines.select(*LINE_COLUMNS)
             .unionByName(parsed.lines.select(*LINE_COLUMNS))
             .unionByName(arrivals.select(*LINE_COLUMNS))
         )
-        build = build_from_clean(clean_invoice_lines(union), root, source, fingerprint, "all-sources")
+        build = build_from_clean(clean_invoice_lines(union), path, fingerprint)
     return LoadResult(build, bad)
 
 

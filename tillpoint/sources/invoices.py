@@ -31,13 +31,13 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Raise it when cleaning or the model changes, so that stored results are built anew.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 
 def source_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Identity of the source files (path, size, modification time) and of the rules as a hash.
+    """What tells whether source tables have changed, and the version of the rules, as a hash.
 
-    Reads file-system metadata only, through the Hadoop FileSystem of each path.
+    Asks the file system once per table for its size, number of files and last change.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -45,8 +45,6 @@ def source_fingerprint(spark: SparkSession, *paths: str) -> str:
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()},{st.getLen()},{st.getModificationTime()}")
-    return hashlib.sha256("|".join(sorted(entries)).encode()).hexdigest()
+        whole = fs.getContentSummary(path)
+        entries.append(f"{p},{whole.getLength()},{whole.getFileCount()},{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha256("|".join(entries).encode()).hexdigest()

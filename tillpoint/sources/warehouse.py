@@ -1,102 +1,67 @@
-"""The stored warehouse: four Parquet tables published together.
+"""The stored warehouse: Parquet tables in one folder, replaced by each build.
 
-Every build writes its tables into a fresh folder ``builds/<build_id>`` and
-only then adds one entry to the ``_manifest`` log. Readers open the newest
-committed build, so a half-written build is never seen and the four tables
-change together. Earlier builds are left in place; pruning old builds is a
-retention decision for whoever operates the storage.
+A build overwrites every table and describes its source last, so a build that
+was stopped half-way counts as none and is made again. One job at a time may
+build a warehouse; tables opened before a rebuild have to be opened again.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TABLES = ("dim_product", "dim_customer", "dim_date", "fact_sales")
 # Derived from the fact table and stored beside it, so that views needn't score customers anew.
 SCORES = "customer_scores"
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("build_id", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("fingerprint", T.StringType()),
-        T.StructField("kind", T.StringType()),
-    ]
-)
-
-
-def add_entry(spark: SparkSession, path: str, name: str, row: tuple, schema: T.StructType) -> bool:
-    """Add one row to a log as the entry ``name``; False if that entry exists already.
 
-    The row is written elsewhere and moved into place in one step that never
-    replaces anything, so of several processes adding the same entry exactly
-    one succeeds, and no two ever share a folder they write to. Needs a file
-    system with atomic renames.
-    """
-    staged = f"{path}_staged/{uuid.uuid4().hex}"
-    spark.createDataFrame([row], schema).coalesce(1).write.parquet(staged)
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    made, log = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
-    fs = log.getFileSystem(conf)
-    fs.mkdirs(log)
-    entry = jvm.org.apache.hadoop.fs.Path(log, f"entry-{name}")
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
-    never_replace[0] = rename.NONE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
-    try:
-        context.rename(fs.makeQualified(made), fs.makeQualified(entry), never_replace)
-    except Py4JJavaError:
-        if not fs.exists(entry):
-            raise
-        fs.delete(made, True)
-        return False
-    return True
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` in place of what is there; returns the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """A log's entries as a table, or None when it has not been written yet.
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if it has never been written.
 
     Only a missing folder means "empty"; any other read error is raised, so a
     passing storage fault is never mistaken for a fresh start.
     """
     try:
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return spark.createDataFrame([], schema)
         raise
 
 
-def new_build_id() -> str:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
 @dataclass
 class Warehouse:
-    """A handle on one committed build."""
+    """The warehouse stored in the folder ``path``."""
 
     spark: SparkSession
-    root: str
-    build_id: str
-
-    @property
-    def path(self) -> str:
-        return f"{self.root}/builds/{self.build_id}"
+    path: str
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table in place of the earlier one; returns the stored table."""
+        return replace_table(rows, f"{self.path}/{name}")
+
+    def source(self) -> str | None:
+        """Fingerprint of what the stored tables were built from; None without a finished build."""
+        row = read_if_stored(self.spark, f"{self.path}/source", "fingerprint string").first()
+        return row["fingerprint"] if row else None
+
+    def describe_source(self, fingerprint: str | None) -> None:
+        """Record what the tables come from; None marks them as unfinished."""
+        rows = [] if fingerprint is None else [(fingerprint,)]
+        self.replace("source", self.spark.createDataFrame(rows, "fingerprint string").coalesce(1))
+
     def customer_scores(self) -> DataFrame:
         """RFM metrics and scores of every customer, stored with the build."""
         return self.table(SCORES)
@@ -114,41 +79,6 @@ class Warehouse:
             register_views(self.tables(), self.customer_scores())
 
 
-def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], build_id: str) -> str:
-    """Write each table of a build into its own folder; returns the build folder."""
-    path = f"{root}/builds/{build_id}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    return path
-
-
-def commit_build(
-    spark: SparkSession, root: str, build_id: str, source: str, fingerprint: str, kind: str = "full"
-) -> None:
-    """Publish a written build by adding its entry to the manifest."""
-    row = (build_id, _dt.datetime.now(_dt.timezone.utc), source, fingerprint, kind)
-    add_entry(spark, f"{root}/_manifest", build_id, row, _MANIFEST_SCHEMA)
-
-
-def latest_build(spark: SparkSession, root: str, fingerprint: str | None = None) -> str | None:
-    """build_id of the newest committed build (matching ``fingerprint`` if given)."""
-    manifest = read_log(spark, f"{root}/_manifest", _MANIFEST_SCHEMA)
-    if manifest is None:
-        return None
-    if fingerprint is not None:
-        manifest = manifest.where(F.col("fingerprint") == fingerprint)
-    row = manifest.agg(F.max("build_id").alias("b")).first()
-    return row["b"] if row else None
-
-
-def open_warehouse(spark: SparkSession, root: str, build_id: str | None = None) -> Warehouse:
-    """Open the newest committed build under ``root`` (read-only)."""
-    build = build_id or latest_build(spark, root)
-    if build is None:
-        raise FileNotFoundError(f"no committed warehouse build under {root}")
-    return Warehouse(spark, root, build)
-
-
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """One row per stored table with its row count, read from storage."""
     counts = [

@@ -1,33 +1,34 @@
-"""Shared pieces: stream sources and an exactly-once table writer.
+"""Shared pieces: stream sources, and tables kept current by micro-batches.
 
 File streams watch folders; a single-file table is read through a glob that
-matches exactly that file. ``VersionedTable`` stores the output of a
-``foreachBatch`` sink: each micro-batch writes the rows it changed to a fresh
-folder and then adds (batch_id, folder) to a commit log. A replayed micro-batch
-whose id is already committed is read, so that a stream's own state catches up,
-but not written again, and a folder without a
-log row is never read, so every micro-batch takes effect exactly once.
-Readers take, per key, the row of the latest committed micro-batch.
+matches exactly that file. A micro-batch stores the rows it changed in a folder
+named after its number, in place of what is there, so a micro-batch that is
+replayed takes effect once. Readers take the latest version of each key.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillpoint.schemas import ARRIVAL_SCHEMA
-from tillpoint.sources.warehouse import add_entry, new_build_id, read_log
+from tillpoint.sources.warehouse import read_if_stored
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, not in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def stream_path(path: str) -> str:
@@ -45,34 +46,14 @@ def read_arrivals_stream(spark: SparkSession, path: str, max_files: int | None =
     return reader.parquet(stream_path(path))
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-
-    def _log(self) -> DataFrame | None:
-        return read_log(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
-
-    def committed(self) -> dict[int, str]:
-        log = self._log()
-        return {} if log is None else {r["batch_id"]: r["folder"] for r in log.collect()}
-
-    def write(self, batch_id: int, changed: DataFrame) -> None:
-        if batch_id in self.committed():
-            changed.write.format("noop").mode("overwrite").save()
-            return
-        folder = f"{self.root}/v/{batch_id:012d}-{new_build_id()}"
-        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
-        row = (batch_id, folder, _dt.datetime.now(_dt.timezone.utc))
-        add_entry(self.spark, f"{self.root}/_commits", str(batch_id), row, _LOG_SCHEMA)
-
-    def read(self) -> DataFrame | None:
-        folders = list(self.committed().values())
-        if not folders:
-            return None
-        versions = self.spark.read.parquet(*folders)
-        latest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        return versions.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).drop(
-            "_batch", "_latest"
-        )
+def store_changes(changed: DataFrame, folder: str, batch_id: int) -> None:
+    """Store the rows that a micro-batch changed."""
+    changed.write.mode("overwrite").parquet(f"{folder}/micro_batch={batch_id}")
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest version of each key (null is a key too); columns in the order of ``schema``."""
+    versions = read_if_stored(spark, folder, f"{schema}, micro_batch bigint")
+    values = [c for c in versions.columns if c not in [*keys, "micro_batch"]]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "micro_batch").alias("latest"))
+    return latest.select(*keys, "latest.*").select(versions.drop("micro_batch").columns)

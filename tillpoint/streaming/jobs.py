@@ -5,7 +5,7 @@ state on the SHA-256 identity of their eight raw columns (no watermark, since
 no line is ever too late), cleaned, and appended to a Parquet folder by the
 file sink, which with its checkpoint writes every line exactly once across
 restarts. Downstream jobs read that folder as a stream and keep small
-versioned tables current with ``foreachBatch``, recomputing only the keys a
+tables current with ``foreachBatch``, recomputing only the keys a
 micro-batch touched. The folder is partitioned by ``sale_month``, so a
 recomputation of some months reads only their folders.
 """
@@ -15,54 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoint.functions import money, month_start
+from tillpoint.operators.cleaning import clean_after_dedup, drop_exact_duplicates
 from tillpoint.plans.incremental import IncrementalWarehouse, line_identity
 from tillpoint.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA, LINE_COLUMNS
-from tillpoint.streaming.common import VersionedTable, read_arrivals_stream
+from tillpoint.sources.warehouse import read_if_stored
+from tillpoint.streaming.common import latest_rows, read_arrivals_stream, state_on_disk, store_changes
+
+CUSTOMER_BUCKETS = 64
 
 _CLEAN_STORE_SCHEMA = T.StructType(
     CLEAN_LINE_SCHEMA.fields
     + [T.StructField("line_id", T.BinaryType()), T.StructField("sale_month", T.DateType())]
 )
+_ACTIVITY = "customer_id bigint, orders bigint, revenue double, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
+_INVOICES = (
+    "customer_id bigint, invoice_no string, revenue decimal(34,6), first_purchase timestamp_ntz,"
+    " last_purchase timestamp_ntz, micro_batch bigint, bucket int"
+)
+
+
+def _run(stream: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream until it has caught up."""
+    with state_on_disk(SparkSession.active()):
+        stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def clean_stream(spark: SparkSession, arrivals_path: str, root: str) -> str:
     """Run the cleaning stream until caught up; returns the output folder."""
-    out, ck = f"{root}/clean_lines", f"{root}/_checkpoints/clean_lines"
-    src = read_arrivals_stream(spark, arrivals_path)
-    deduped = line_identity(src.select(*LINE_COLUMNS)).dropDuplicates(["line_id"])
-    cleaned = _clean_keep_id(deduped).withColumn("sale_month", month_start("invoice_date"))
-    q = (
-        cleaned.writeStream.format("parquet")
-        .partitionBy("sale_month")
-        .option("path", out)
-        .option("checkpointLocation", ck)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    out = f"{root}/clean_lines"
+    arrivals = read_arrivals_stream(spark, arrivals_path).select(*LINE_COLUMNS)
+    clean = clean_after_dedup(line_identity(arrivals).dropDuplicates(["line_id"]), "line_id")
+    by_month = clean.withColumn("sale_month", month_start("invoice_date"))
+    stream = by_month.writeStream.format("parquet").partitionBy("sale_month").option("path", out)
+    _run(stream.outputMode("append"), f"{root}/_checkpoints/clean_lines")
     return out
 
 
-def _clean_keep_id(df: DataFrame) -> DataFrame:
-    """Cleaning steps 2-6 on de-duplicated lines, carrying the raw line identity along."""
-    from tillpoint.operators.cleaning import (
-        derive_revenue,
-        drop_missing_description,
-        drop_non_transactions,
-        flag_cancellations,
-        normalize_text,
-    )
-
-    staged = df.select(*LINE_COLUMNS, "line_id")
-    out = derive_revenue(
-        drop_non_transactions(flag_cancellations(normalize_text(drop_missing_description(staged))))
-    )
-    return out.select(*CLEAN_COLUMNS, "line_id")
-
-
 def read_clean_store(spark: SparkSession, folder: str, months: list | None = None) -> DataFrame:
     """Stored clean lines with their identity; only ``months`` (partition pruning) if given."""
     store = spark.read.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
@@ -71,15 +62,8 @@ def read_clean_store(spark: SparkSession, folder: str, months: list | None = Non
     return store.select(*CLEAN_COLUMNS, "line_id")
 
 
-def _downstream(spark: SparkSession, folder: str, ck: str, handler) -> None:
-    src = spark.readStream.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
-    q = (
-        src.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def _clean_lines_as_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.readStream.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
 
 
 def streaming_clean_lines(spark: SparkSession, arrivals_path: str, root: str) -> DataFrame:
@@ -102,22 +86,17 @@ def _monthly(lines: DataFrame) -> DataFrame:
 
 def streaming_monthly_revenue(spark: SparkSession, arrivals_path: str, root: str) -> DataFrame:
     """Monthly sales revenue, orders and active customers, updated per micro-batch."""
-    folder = clean_stream(spark, arrivals_path, root)
-    table = VersionedTable(spark, f"{root}/monthly_revenue", ["month_start"])
+    folder, table = clean_stream(spark, arrivals_path, root), f"{root}/monthly_revenue"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         touched = batch.where(~F.col("is_cancellation") & F.col("sale_month").isNotNull())
         # Calendar months a micro-batch touched: a bounded list, taken to the
         # driver so the re-read prunes to those partition folders.
         months = [r[0] for r in touched.select("sale_month").distinct().collect()]
-        if months:
-            table.write(batch_id, _monthly(read_clean_store(spark, folder, months)))
+        store_changes(_monthly(read_clean_store(spark, folder, months)), table, batch_id)
 
-    _downstream(spark, folder, f"{root}/_checkpoints/monthly_revenue", handler)
-    out = table.read()
-    return out.select("month_start", "revenue", "orders", "active_customers") if out is not None else _monthly(
-        read_clean_store(spark, folder)
-    )
+    _run(_clean_lines_as_stream(spark, folder).writeStream.foreachBatch(handler), f"{root}/_checkpoints/monthly_revenue")
+    return latest_rows(spark, table, ["month_start"], "month_start date, revenue double, orders bigint, active_customers bigint")
 
 
 def streaming_hourly_country_revenue(spark: SparkSession, arrivals_path: str, root: str) -> DataFrame:
@@ -127,107 +106,103 @@ def streaming_hourly_country_revenue(spark: SparkSession, arrivals_path: str, ro
     watermark every window stays open, so a late line still counts in its hour.
     Changed groups are written per micro-batch (update mode).
     """
-    folder = clean_stream(spark, arrivals_path, root)
-    table = VersionedTable(spark, f"{root}/hourly_country", ["country", "window_start"])
-    src = spark.readStream.schema(_CLEAN_STORE_SCHEMA).parquet(folder)
-    agg = (
-        src.where(~F.col("is_cancellation"))
+    folder, table = clean_stream(spark, arrivals_path, root), f"{root}/hourly_country"
+    hourly = (
+        _clean_lines_as_stream(spark, folder)
+        .where(~F.col("is_cancellation"))
         .groupBy("country", F.window("invoice_date", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(money("revenue")).alias("_rev"))
-        .select(
-            "country",
-            F.col("w.start").alias("window_start"),
-            F.col("lines").cast("bigint"),
-            F.col("_rev").cast("double").alias("revenue"),
-        )
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: table.write(bid, df))
-        .option("checkpointLocation", f"{root}/_checkpoints/hourly_country")
-        .trigger(availableNow=True)
-        .start()
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(money("revenue")).cast("double").alias("revenue"))
+        .select("country", F.col("w.start").alias("window_start"), "lines", "revenue")
     )
-    q.awaitTermination()
-    out = table.read()
-    return out if out is not None else spark.createDataFrame([], "country string, window_start timestamp_ntz, lines bigint, revenue double")
+    stream = hourly.writeStream.outputMode("update").foreachBatch(lambda rows, number: store_changes(rows, table, number))
+    _run(stream, f"{root}/_checkpoints/hourly_country")
+    schema = "country string, window_start timestamp_ntz, lines bigint, revenue double"
+    return latest_rows(spark, table, ["country", "window_start"], schema)
 
 
-def _activity(lines: DataFrame) -> DataFrame:
+def _by_invoice(lines: DataFrame) -> DataFrame:
+    """What lines add to each customer's invoices; sums and extremes can be combined later."""
     return (
-        lines.where(~F.col("is_cancellation") & F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        lines.where(~F.col("is_cancellation"))
+        .groupBy("bucket", "customer_id", "invoice_no")
         .agg(
-            F.count_distinct("invoice_no").alias("orders"),
-            F.sum(money("revenue")).cast("double").alias("revenue"),
+            F.sum(money("revenue")).alias("revenue"),
             F.min("invoice_date").alias("first_purchase"),
             F.max("invoice_date").alias("last_purchase"),
         )
     )
 
 
-def streaming_customer_activity(
-    spark: SparkSession, raw: DataFrame, arrivals_path: str, root: str
-) -> DataFrame:
+def _known_by_bucket(lines: DataFrame) -> DataFrame:
+    """Lines with a customer, and the customer's bucket."""
+    return lines.where(F.col("customer_id").isNotNull()).withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+
+
+def _activity(invoices: DataFrame) -> DataFrame:
+    return invoices.groupBy("customer_id").agg(
+        F.count_distinct("invoice_no").alias("orders"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    )
+
+
+def streaming_customer_activity(spark: SparkSession, raw: DataFrame, arrivals_path: str, root: str) -> DataFrame:
     """Per customer: orders, revenue, first and last purchase, kept current per micro-batch.
 
     State starts from the cleaned loaded lines; arrivals already among them
-    (by raw line identity) are not counted twice. The loaded lines are cleaned
-    once and stored (committed like a table version), so a micro-batch reads
-    them instead of de-duplicating the raw table again.
+    (by raw line identity) are not counted twice. What each micro-batch adds to
+    an invoice is stored by customer bucket, so keeping a customer current
+    reads a few rows per invoice of some buckets, and no lines.
     """
-    from tillpoint.operators.cleaning import drop_exact_duplicates
+    loaded, invoices, table = f"{root}/loaded_lines", f"{root}/invoices", f"{root}/customer_activity"
+
+    def store_invoices(lines: DataFrame, number: int) -> None:
+        rows = _by_invoice(lines).withColumn("micro_batch", F.lit(number))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("micro_batch", "bucket").parquet(invoices)
 
-    loaded = VersionedTable(spark, f"{root}/loaded_lines", ["line_id"])
-    if not loaded.committed():
-        loaded.write(-1, _clean_keep_id(line_identity(drop_exact_duplicates(raw))))
-    base = spark.read.parquet(loaded.committed()[-1]).select(*CLEAN_COLUMNS, "line_id")
+    def read_invoices() -> DataFrame:
+        return read_if_stored(spark, invoices, _INVOICES)
+
+    if latest_rows(spark, table, ["customer_id"], _ACTIVITY).isEmpty():
+        first = _known_by_bucket(clean_after_dedup(line_identity(drop_exact_duplicates(raw)), "line_id"))
+        first.write.mode("overwrite").partitionBy("bucket").parquet(loaded)
+        store_invoices(spark.read.parquet(loaded), -1)
+        store_changes(_activity(read_invoices()), table, -1)
     folder = clean_stream(spark, arrivals_path, root)
-    table = VersionedTable(spark, f"{root}/customer_activity", ["customer_id"])
-    if not table.committed():
-        table.write(-1, _activity(base))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        # Narrow both sides to the touched customers before removing streamed
-        # copies of loaded lines: a line's identity includes its customer, so
-        # every loaded copy is among the narrowed loaded lines.
-        loaded_lines = base.join(touched, "customer_id", "left_semi")
-        streamed = read_clean_store(spark, folder).join(touched, "customer_id", "left_semi")
-        fresh = streamed.join(loaded_lines.select("line_id"), "line_id", "left_anti")
-        table.write(batch_id, _activity(loaded_lines.unionByName(fresh)))
+        lines = _known_by_bucket(batch)
+        # At most CUSTOMER_BUCKETS numbers; a line's identity includes its customer, so equal lines share a bucket.
+        buckets = [r.bucket for r in lines.select("bucket").distinct().collect()]
+        seen = read_if_stored(spark, loaded, "line_id binary, bucket int").where(F.col("bucket").isin(buckets))
+        store_invoices(lines.join(seen.select("line_id"), "line_id", "left_anti"), batch_id)
+        known = read_invoices().where(F.col("bucket").isin(buckets) & (F.col("micro_batch") <= batch_id))
+        touched = known.join(lines.select("customer_id").distinct(), "customer_id", "left_semi")
+        store_changes(_activity(touched), table, batch_id)
 
-    _downstream(spark, folder, f"{root}/_checkpoints/customer_activity", handler)
-    return table.read()
+    _run(_clean_lines_as_stream(spark, folder).writeStream.foreachBatch(handler), f"{root}/_checkpoints/customer_activity")
+    return latest_rows(spark, table, ["customer_id"], _ACTIVITY)
 
 
 def streaming_fact_sales(spark: SparkSession, raw: DataFrame, arrivals_path: str, root: str) -> DataFrame:
-    """Fact rows for delivered lines new to the warehouse, appended per micro-batch.
+    """Fact rows for delivered lines new to the warehouse.
 
-    Each micro-batch is one merge of the incremental warehouse (unseen codes
-    and customers get keys first); the merge log records the micro-batch id,
-    so a replay after a restart is skipped.
+    Each micro-batch is one batch of an incremental warehouse, which ignores
+    those it already has. When the stream has caught up, unseen products and
+    customers get their keys, and then the fact table its rows.
     """
-    wh = IncrementalWarehouse(spark, f"{root}/warehouse")
-    wh.initialize(raw)
+    warehouse = IncrementalWarehouse(spark, f"{root}/warehouse")
+    warehouse.initialize(raw)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        top = batch.agg(F.max("batch_no").alias("b")).first()["b"]
-        while batch_id not in wh.stream_batches():
-            wh.merge_lines(batch.select(*LINE_COLUMNS), int(top or 0), stream_batch=batch_id)
-
-    src = read_arrivals_stream(spark, arrivals_path)
-    q = (
-        src.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{root}/_checkpoints/fact_sales")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    merges = [r["folder"] for r in wh.progress() if r["kind"] == "merge"]
-    if not merges:
-        return wh.initial_fact().limit(0)
-    return spark.read.parquet(*[f"{m}/fact_sales" for m in merges])
+        number = batch_id + 1
+        warehouse.add_lines(batch.withColumn("batch_no", F.lit(number).cast("bigint")), number)
+
+    _run(read_arrivals_stream(spark, arrivals_path).writeStream.foreachBatch(handler), f"{root}/_checkpoints/fact_sales")
+    warehouse.give_keys()
+    return warehouse.new_fact()
 
 
 # SQL statements of the final stream results, for checking against an independent engine.
