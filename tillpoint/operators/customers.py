@@ -150,6 +150,29 @@ def purchase_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_curve(lines: DataFrame) -> DataFrame:
+    """Share of customers still away, by days since their first, second and each later purchase day.
+
+    Customers who haven't returned by the latest line of all count as waiting
+    until then and not as lost (a Kaplan-Meier estimate).
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("purchase_date")
+    latest = lines.agg(F.max(F.to_date("invoice_date")).alias("_latest"))
+    following = F.lead("purchase_date").over(in_time)
+    # The latest day is a single row.
+    waits = purchase_gaps(lines).crossJoin(F.broadcast(latest)).select(
+        F.row_number().over(in_time).cast("int").alias("purchase_no"),
+        F.datediff(F.coalesce(following, "_latest"), "purchase_date").cast("int").alias("days"),
+        following.isNotNull().alias("_back"),
+    )
+    ends = waits.groupBy("purchase_no", "days").agg(F.count(F.lit(1)).alias("_ended"), F.count_if("_back").alias("returned"))
+    # One row per number of days, which the calendar bounds.
+    longest_first = Window.partitionBy("purchase_no").orderBy(F.desc("days"))
+    curve = ends.withColumn("waiting", F.sum("_ended").over(longest_first)).where("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.partitionBy("purchase_no").orderBy("days"))
+    return curve.select("purchase_no", "days", "waiting", "returned", stayed.alias("share_waiting"))
+
+
 def _intervals(fact: DataFrame) -> DataFrame:
     gaps = purchase_gaps(fact).where(F.col("gap_days").isNotNull())
     return gaps.groupBy("customer_id").agg(

@@ -16,8 +16,9 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import cleaning, cohorts, customers, products, quality, rfm, sales, views
+from tillpoint.operators import cleaning, cohorts, customer_history, customers, forecasts, products, quality, rfm, sales, views
 from tillpoint.plans.build import build_warehouse as _build
+from tillpoint.plans.versions import versioned_warehouse as _versioned
 from tillpoint.session import temporary_checkpoints, warehouse_root
 from tillpoint.sources.invoices import read_invoice_lines, source_fingerprint
 from tillpoint.schemas import LINE_COLUMNS
@@ -422,6 +423,37 @@ def return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.return_origins(clean_lines(spark, data_dir))
 
 
+def return_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units settled against the units each customer bought, first in, first out."""
+    return products.return_settlement(clean_lines(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product's price changed for good."""
+    return products.price_history(clean_lines(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to return after each purchase."""
+    return customers.repurchase_curve(_fact(spark, data_dir))
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and segment of every customer in every month."""
+    return customer_history.customer_profile_history(_fact(spark, data_dir))
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer buys again within 30 days, with a backtest."""
+    return forecasts.repurchase_forecast(_fact(spark, data_dir))
+
+
+def versioned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse that keeps earlier versions of products and customers."""
+    with _lock:
+        return _versioned(clean_lines(spark, data_dir), warehouse_location(spark, data_dir, "versioned"))
+
+
 # Incremental loads and streams ---------------------------------------------------
 
 from tillpoint.operators import feed as _feed
