@@ -31,8 +31,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of a fixed length."""
-    return packing.packed_documents(docs, jobs.tokenizer_file())
+    """Place the documents' tokens in sequences of a fixed length, ready for training."""
+    return packing.packed_documents(docs, jobs.tokenizer_file(), keep_ids=True)
 
 
 STAGES = [
@@ -45,10 +45,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each is written to shared storage and read again."""
-    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to ``documents``.
+
+    Each stage's result is written to shared storage and deleted once the next
+    one is stored, so only the packed sequences stay.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            files.delete(path(f"{folder}/{number - 1}"), True)
     return docs
