@@ -68,7 +68,12 @@ class Pieces(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text that isn't empty."""
-        words = _WORD_START.split(text) if self.by_word else [text]
+        if not self.by_word:
+            words = [text]
+        elif "  " in text or text[0] == " ":
+            words = _WORD_START.split(text)
+        else:
+            words = text.split(" ")
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
 
@@ -163,19 +168,19 @@ def align(text: str | None, byte_spec: bytes, piece_model: bytes) -> dict:
     except ValueError:  # its pattern matcher gives up on very long runs of white space
         a = np.frombuffer(exact.encode_words(whole), np.uint32)
     b = other.encode(text)
-    cut_a, cut_b = [exact.token_bytes[i] for i in a.tolist()], [other.bytes[i] for i in b.tolist()]
+    cut_a, cut_b = list(map(exact.token_bytes.__getitem__, a.tolist())), list(map(other.bytes.__getitem__, b.tolist()))
     raw = whole.encode()
     if b"".join(cut_a) != raw or b"".join(cut_b) != raw:
         return NO_TOKENS
-    found = Aligned(a, np.cumsum(list(map(len, cut_a))), b, np.cumsum(list(map(len, cut_b))))
-    words = written_ids(max(max(exact.token_bytes) + 1, len(other.bytes)))
+    ends_a, ends_b = (np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut))) for cut in (cut_a, cut_b))
+    found = Aligned(a, ends_a, b, ends_b)
     pairs, times = found.pairs()
     return {
         "n_a": len(a),
         "n_b": len(b),
         "n_groups": len(found.size_a),
         "n_links": found.links,
-        "groups_sha256": found.digest(words),
+        "groups_sha256": found.digest(written_ids(len(exact.token_bytes) + len(other.bytes))),
         "pairs": pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"]),
     }
 

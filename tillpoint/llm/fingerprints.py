@@ -25,6 +25,7 @@ SHINGLE_WORDS = 5
 BINS = 256
 KEPT_BITS = 4
 SEED = 11
+ROWS_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +87,7 @@ def with_fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",), names:
     A null text counts as empty. A column that has a new name is replaced.
     """
     schema = ", ".join(f"`{n}` string" for n in names)
-    return with_columns(docs, texts, schema, lambda: lambda rows: (tuple(map(fingerprint, row)) for row in rows))
+    return with_columns(docs, texts, schema, lambda: lambda rows: (tuple(map(fingerprint, row)) for row in rows), rows_at_once=ROWS_AT_ONCE)
 
 
 def with_likeness(docs: DataFrame, pairs: Sequence[tuple[str, str]], names: Sequence[str]) -> DataFrame:

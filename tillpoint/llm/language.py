@@ -13,7 +13,7 @@ rows; labelling works on any number of texts, each in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +32,8 @@ SMOOTHING = 0.1
 # A language uses a script if it writes at least this share of its letters in it.
 SCRIPT_SHARE = 0.01
 CHUNK_CHARS = 1_000_000
+# How far, in nats per letter, a text may fall below one of a learned language before it counts as unknown.
+UNKNOWN_MARGIN = 6.0
 
 # First code point of each range and its script; 0 stands for everything else.
 SCRIPTS = [
@@ -68,11 +70,31 @@ def letter_tables() -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores [bucket, language] and the scripts [script, language] uses."""
+    """Scores [bucket, language], less their mean per bucket, and the scripts [script, language] uses.
+
+    ``mean`` holds those means, and ``usual`` the average score of a letter in
+    a text of its own language.
+    """
 
     languages: tuple[str, ...]
     scores: np.ndarray
     scripts: np.ndarray
+    mean: np.ndarray = field(default_factory=lambda: np.zeros(1 << BUCKET_BITS, np.float32))
+    usual: float = 0.0
+
+
+def with_unknown(model: LanguageModel) -> LanguageModel:
+    """The model with one more label, ``UNDETERMINED``, for words that fit no learned language.
+
+    It scores every letter alike, in any script.
+    """
+    unknown = (model.usual - UNKNOWN_MARGIN - model.mean)[:, None].astype(np.float32)
+    return replace(
+        model,
+        languages=(*model.languages, UNDETERMINED),
+        scores=np.hstack([model.scores, unknown]),
+        scripts=np.hstack([model.scripts, np.ones((len(model.scripts), 1), bool)]),
+    )
 
 
 @dataclass
@@ -178,11 +200,14 @@ def fit(rows: DataFrame, key: str, text: str = "text", lang: str = "lang", fit_r
     number = {name: i for i, name in enumerate(languages)}
     table[found["feature"], found["lang"].map(number)] = found["n"]
     grams = table[:buckets] + SMOOTHING
-    scores = np.log(grams / grams.sum(axis=0))
-    scores -= scores.mean(axis=1, keepdims=True)
+    shares = grams / grams.sum(axis=0)
+    scores = np.log(shares)
+    usual = float((shares * scores).sum(axis=0).mean())
+    mean = scores.mean(axis=1)
+    scores -= mean[:, None]
     scripts = table[buckets:]
     used = scripts >= np.maximum(1, SCRIPT_SHARE * scripts.sum(axis=0))
-    return LanguageModel(languages, scores.astype(np.float32), used)
+    return LanguageModel(languages, scores.astype(np.float32), used, mean.astype(np.float32), usual)
 
 
 def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
@@ -204,9 +229,10 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarr
         n = active[t]
         rows, now = starts[:n] + t, total[:n]
         top = now.argmax(axis=1)
-        switched = now[np.arange(n), top, None] - penalty
-        came[rows] = np.where(switched > now, top[:, None], labels)
-        np.maximum(now, switched, out=now)
+        # Only differences matter; small totals stay exact however long a text is.
+        now -= now[np.arange(n), top, None]
+        came[rows] = np.where(now < -penalty, top[:, None], labels)
+        np.maximum(now, -penalty, out=now)
         now += scores[rows]
     path = np.empty(len(scores), np.int16)
     label = total.argmax(axis=1)
@@ -288,11 +314,16 @@ def predictions(docs: DataFrame) -> DataFrame:
 def in_known_language(docs: DataFrame, least_share: float = 0.25) -> DataFrame:
     """Documents written at least in part in one of the languages that ``lang`` names.
 
-    A missing ``lang`` is filled in. If no document has one, nothing can be
-    learned and all documents stay.
+    Those without letters go, and those whose letters mostly fit no learned
+    language. A missing ``lang`` is filled in; other columns stay as they are.
+    If no document has a language, nothing can be learned and all stay.
     """
     model = fit(docs, "doc_id")
     if not model.languages:
         return docs
-    found = identify(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    plain = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    text, lang = (next(new for c, new in plain.items() if c.lower() == name) for name in ("text", "lang"))
+    found = identify(docs.select([F.col(f"`{c}`").alias(new) for c, new in plain.items()]), with_unknown(model), text)
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share))
+    found = found.withColumn(lang, F.coalesce(lang, "lang_pred"))
+    return found.select([F.col(new).alias(c) for c, new in plain.items()])

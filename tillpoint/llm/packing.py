@@ -112,7 +112,7 @@ def pack(items: DataFrame, size: int = SEQUENCE_TOKENS, group_rows: int = GROUP_
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``size``."""
     items = frozen(items)
     groups = row_buckets(items, group_rows)
-    dealt = items.withColumn("_group", F.pmod(F.xxhash64(*items.columns), F.lit(groups)))
+    dealt = items.withColumn("_group", F.pmod(F.xxhash64(*[c for c in items.columns if c != "ids"]), F.lit(groups)))
 
     def pack_group(table: pa.Table) -> pa.Table:
         sequence, offset = place(table.column("length").to_numpy(), size)
@@ -124,6 +124,6 @@ def pack(items: DataFrame, size: int = SEQUENCE_TOKENS, group_rows: int = GROUP_
     return dealt.groupBy("_group").applyInArrow(pack_group, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences."""
-    return pack(document_pieces(docs, tokenizer_file))
+def packed_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with its ``ids`` if wanted."""
+    return pack(document_pieces(docs, tokenizer_file, keep_ids=keep_ids))

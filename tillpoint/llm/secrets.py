@@ -4,7 +4,8 @@ Assigned passwords, access identifiers and long hexadecimal keys are reported
 wherever they stand. A random-looking word alone proves nothing. It is
 reported only if a complementary part, an account identifier or an endpoint,
 lies close to it in the same paragraph; the complementary part is then
-reported too. Parts are intervals in the text, and those of one text are
+reported too. An endpoint that carries a user and a password is complete by
+itself. Parts are intervals in the text, and those of one text are
 joined by their widened bounds within it, so nothing is shuffled.
 """
 
@@ -33,11 +34,14 @@ IDENTIFIER = re.compile(
     r"""\b(?:client|account|tenant|user|access_key|key)[_-]?(?:id|name)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.IGNORECASE | re.ASCII
 )
 ENDPOINT = re.compile(r"""\b(?:https?|ftp|amqp|redis|mysql|postgres(?:ql)?|mongodb)://[^\s"'<>]+""", re.IGNORECASE)
+PASSWORD = re.compile(r"""://[^\s/:@"'<>]+:([^\s/@"'<>]+)@""")
 RANDOM_WORD = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}(?![\w+/=-])", re.ASCII)
-WEAK_KINDS = ("identifier", "endpoint", "random")
+WEAK_KINDS = ("identifier", "endpoint", "password", "random")
 KINDS = SURE_KINDS + WEAK_KINDS
 # Code points between two parts of one credential.
 REACH = 200
+# Digits and letters of one case look random from this length on.
+LONG_KEY = 20
 MARK = "[secret]"
 
 
@@ -53,27 +57,34 @@ def sure_spans(text: str) -> Iterator[Span]:
 
 
 def _looks_random(word: str) -> bool:
-    return any(c.islower() for c in word) and any(c.isupper() for c in word) and any(c.isdigit() for c in word)
+    if not any(c.isdigit() for c in word):
+        return False
+    mixed = any(c.islower() for c in word) and any(c.isupper() for c in word)
+    return mixed or len(word) >= LONG_KEY and word.isalnum() and not word.isdigit()
 
 
 def linked_spans(text: str, sure: list[Span]) -> set[Span]:
     """Random-looking words and the complementary parts within reach of them."""
-    parts = [(m.start(), m.end(), kind) for kind, p in (("identifier", IDENTIFIER), ("endpoint", ENDPOINT)) for m in p.finditer(text)]
-    parts = sorted(parts + [s for s in sure if s[2] == "access"])
+    endpoints = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
+    found: set[Span] = set()
+    for part in endpoints:
+        if password := PASSWORD.search(text, part[0], part[1]):
+            found |= {part, (*password.span(1), "password")}
+    parts = [(m.start(), m.end(), "identifier") for m in IDENTIFIER.finditer(text)]
+    parts = sorted(parts + endpoints + [s for s in sure if s[2] == "access"])
     if not parts:
-        return set()
+        return found
     starts = [p[0] for p in parts]
-    longest = max(end - start for start, end, _ in parts)
-    taken = sorted(sure + [p for p in parts if p[2] == "endpoint"])
+    # Running maxima of the ends tell where parts begin that reach a place.
+    parts_until = list(accumulate((p[1] for p in parts), max))
+    taken = sorted(sure + endpoints)
     taken_starts = [s[0] for s in taken]
     taken_until = [0, *accumulate((s[1] for s in taken), max)]
-    found: set[Span] = set()
     for m in RANDOM_WORD.finditer(text):
         start, end = m.span()
         if not _looks_random(m[0]) or taken_until[bisect_left(taken_starts, end)] > start:
             continue
-        near = bisect_left(starts, start - REACH - longest)
-        for part in parts[near : bisect_left(starts, end + REACH)]:
+        for part in parts[bisect_left(parts_until, start - REACH) : bisect_left(starts, end + REACH)]:
             between = text[min(end, part[1]) : max(start, part[0])]
             if len(between) <= REACH and "\n\n" not in between:
                 found |= {part, (start, end, "random")}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,13 +56,15 @@ def with_columns(
     new: str,
     start: Callable[[], Callable[[Iterator[tuple]], Rows]],
     carry: Sequence[str] | None = None,
+    rows_at_once: int | None = None,
 ) -> DataFrame:
     """Add the columns of the schema ``new``, computed in Python from ``inputs``.
 
     ``start()`` is called once per task and returns a function that takes an
     iterator of input tuples of one batch and yields one tuple per row, in
     order. ``carry`` names the columns to keep (all by default); a kept column
-    with the name of a new one is replaced.
+    with the name of a new one is replaced. ``rows_at_once`` cuts batches of
+    long results.
     """
     new = StructType.fromDDL(new)
     taken = {f.name.lower() for f in new}
@@ -74,9 +77,13 @@ def with_columns(
     types = [f.type for f in to_arrow_schema(StructType(list(new)))]
     names = [f.name for f in out]
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size = rows_at_once or max(1, batch.num_rows)
+        return (batch.slice(at, size) for at in range(0, max(1, batch.num_rows), size))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             columns = [batch.column(k) for k in read]
             # One row at a time, so that only one text is held as a Python string.
             rows = (tuple(c[i].as_py() for c in columns) for i in range(batch.num_rows))
