@@ -16,7 +16,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import cleaning, cohorts, customer_history, customers, forecasts, products, quality, rfm, sales, views
+from tillpoint.operators import cleaning, cohorts, customer_forecast, customer_history, customers, demand, forecasts, near_names
+from tillpoint.operators import products, quality, rfm, sales, views
 from tillpoint.plans.build import build_warehouse as _build
 from tillpoint.plans.versions import versioned_warehouse as _versioned
 from tillpoint.session import temporary_checkpoints, warehouse_root
@@ -448,6 +449,21 @@ def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.repurchase_forecast(_fact(spark, data_dir))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase days and revenue expected of each customer in the next 90 days, with a backtest."""
+    return customer_forecast.customer_value_forecast(_fact(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each product will sell in the next 28 days and the stock that covers them, with a backtest."""
+    return demand.demand_forecast(clean_lines(spark, data_dir))
+
+
+def near_equal_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product descriptions that are almost the same."""
+    return near_names.near_equal_products(clean_lines(spark, data_dir))
+
+
 def versioned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse that keeps earlier versions of products and customers."""
     with _lock:
