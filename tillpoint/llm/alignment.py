@@ -53,6 +53,7 @@ class Pieces(dict):
         self.bytes = [
             bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)
         ]
+        self.sizes = np.array([len(b) for b in self.bytes])
         self.by_word = not any(" " in b.lstrip(b" ").decode("utf-8", "replace") for b in self.bytes)
         self[""] = array.array("I", [self.model.piece_to_id("▁")]).tobytes()
 
@@ -83,6 +84,15 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(maxsize=1)
+def byte_sizes(spec: bytes) -> np.ndarray:
+    """Number of bytes of each id of a byte-level vocabulary."""
+    tokens = fast_encoder(spec)[1].token_bytes
+    sizes = np.zeros(max(tokens) + 1, np.int64)
+    sizes[list(tokens)] = [len(b) for b in tokens.values()]
+    return sizes
+
+
 def common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the values that two strictly rising lists share, in each list."""
     in_short, in_long, at = [], [], 0
@@ -168,11 +178,11 @@ def align(text: str | None, byte_spec: bytes, piece_model: bytes) -> dict:
     except ValueError:  # its pattern matcher gives up on very long runs of white space
         a = np.frombuffer(exact.encode_words(whole), np.uint32)
     b = other.encode(text)
-    cut_a, cut_b = list(map(exact.token_bytes.__getitem__, a.tolist())), list(map(other.bytes.__getitem__, b.tolist()))
     raw = whole.encode()
-    if b"".join(cut_a) != raw or b"".join(cut_b) != raw:
+    ends_a, ends_b = np.cumsum(byte_sizes(byte_spec)[a]), np.cumsum(other.sizes[b])
+    # Byte-level tokens always hold the text's own bytes; pieces may have lost or changed some.
+    if b"".join(map(other.bytes.__getitem__, b.tolist())) != raw:
         return NO_TOKENS
-    ends_a, ends_b = (np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut))) for cut in (cut_a, cut_b))
     found = Aligned(a, ends_a, b, ends_b)
     pairs, times = found.pairs()
     return {
