@@ -17,8 +17,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import cleaning, cohorts, customer_forecast, customer_history, customers, demand, forecasts, near_names
-from tillpoint.operators import products, quality, rfm, sales, views
+from tillpoint.operators import products, quality, recommendations, rfm, sales, views
 from tillpoint.plans.build import build_warehouse as _build
+from tillpoint.plans.retention import forget_inactive_customers as _forget
 from tillpoint.plans.versions import versioned_warehouse as _versioned
 from tillpoint.session import temporary_checkpoints, warehouse_root
 from tillpoint.sources.invoices import read_invoice_lines, source_fingerprint
@@ -464,6 +465,22 @@ def near_equal_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_names.near_equal_products(clean_lines(spark, data_dir))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products to offer each customer that they haven't bought yet, with a backtest."""
+    return recommendations.product_recommendations(clean_lines(spark, data_dir))
+
+
+def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a warehouse that knows no customer inactive for over a year; lines and revenue per month.
+
+    It has a folder of its own, so that the other reports keep all customers.
+    """
+    with _lock:
+        fingerprint = source_fingerprint(spark, lines_path(data_dir))
+        built = _build(raw_lines(spark, data_dir), warehouse_location(spark, data_dir, "active"), fingerprint)
+        return _forget(built.warehouse)
+
+
 def versioned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse that keeps earlier versions of products and customers."""
     with _lock:

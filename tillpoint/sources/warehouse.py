@@ -7,15 +7,19 @@ build a warehouse; tables opened before a rebuild have to be opened again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = ("dim_product", "dim_customer", "dim_date", "fact_sales")
 # Derived from the fact table and stored beside it, so that views needn't score customers anew.
 SCORES = "customer_scores"
+# What a build was made from, and the tables that ``replace_together`` has ready for it.
+SOURCE_SCHEMA = "fingerprint string, build string"
+READY_SCHEMA = "build string, name string"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -52,15 +56,54 @@ class Warehouse:
         """Store a table in place of the earlier one; returns the stored table."""
         return replace_table(rows, f"{self.path}/{name}")
 
+    def _build(self) -> Row | None:
+        return read_if_stored(self.spark, f"{self.path}/source", SOURCE_SCHEMA).first()
+
     def source(self) -> str | None:
-        """Fingerprint of what the stored tables were built from; None without a finished build."""
-        row = read_if_stored(self.spark, f"{self.path}/source", "fingerprint string").first()
-        return row["fingerprint"] if row else None
+        """Fingerprint of what the stored tables were built from; None without finished tables."""
+        build = self._build()
+        return build["fingerprint"] if build and not self._ready(build) else None
 
     def describe_source(self, fingerprint: str | None) -> None:
         """Record what the tables come from; None marks them as unfinished."""
-        rows = [] if fingerprint is None else [(fingerprint,)]
-        self.replace("source", self.spark.createDataFrame(rows, "fingerprint string").coalesce(1))
+        rows = [] if fingerprint is None else [(fingerprint, uuid.uuid4().hex)]
+        self.replace("source", self.spark.createDataFrame(rows, SOURCE_SCHEMA).coalesce(1))
+
+    def _ready(self, build: Row | None) -> list[str]:
+        """Tables that are staged for this build but not all in place."""
+        staged = read_if_stored(self.spark, f"{self.path}/ready", READY_SCHEMA).collect()
+        return [t["name"] for t in staged if build and t["build"] == build["build"]]
+
+    def _set_ready(self, build: Row, names: list[str]) -> None:
+        rows = [(build["build"], name) for name in names]
+        self.replace("ready", self.spark.createDataFrame(rows, READY_SCHEMA).coalesce(1))
+
+    def replace_together(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables, which may be derived from those they replace.
+
+        All are staged before the first is replaced. If the job stops later,
+        ``finish_replacing`` completes it; until then the tables count as
+        unfinished.
+        """
+        build = self._build()
+        if build is None:
+            raise ValueError(f"no finished build in {self.path}")
+        for name, rows in tables.items():
+            self.replace(f"staged/{name}", rows)
+        self._set_ready(build, list(tables))
+        self.finish_replacing()
+
+    def finish_replacing(self) -> bool:
+        """Put staged tables in place and empty the stage; False if none were ready."""
+        build = self._build()
+        names = self._ready(build)
+        for name in names:
+            self.replace(name, self.table(f"staged/{name}"))
+        if names:
+            self._set_ready(build, [])
+            for name in names:
+                self.replace(f"staged/{name}", self.spark.createDataFrame([], self.table(name).schema))
+        return bool(names)
 
     def customer_scores(self) -> DataFrame:
         """RFM metrics and scores of every customer, stored with the build."""
