@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.tasks import frozen
+from tillpoint.llm.tasks import frozen, temporary_table
 
 # The conditions of the BSD licences, the third of which only the longer one has.
 BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -99,16 +99,17 @@ def _terms(text: Column) -> Column:
 
 
 def matched_notices(notices: DataFrame) -> DataFrame:
-    """(notice, license, cosine) of the distinct ``notice`` texts that match a template.
+    """(id, license, cosine) of the distinct ``notice`` texts that match a template.
 
-    ``uses`` says how often each occurs. Of equally near templates the first
+    ``id`` stands for the text, so that words don't carry it along. ``uses``
+    says how often each occurs. Of equally near templates the first
     by name counts.
     """
     spark = notices.sparkSession
     rows = [(n, name, text) for n, (name, text) in enumerate(TEMPLATES)]
     templates = spark.createDataFrame(rows, "template int, license string, notice string")
-    terms = notices.select("notice", "uses", F.explode(_terms(F.col("notice"))).alias("term"))
-    counts = terms.groupBy("notice", "term").agg(F.count("*").alias("tf"), F.first("uses").alias("uses"))
+    terms = notices.select("id", "uses", F.explode(_terms(F.col("notice"))).alias("term"))
+    counts = terms.groupBy("id", "term").agg(F.count("*").alias("tf"), F.first("uses").alias("uses"))
     # Template words are few, so this table is too.
     words = templates.select("template", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("template", "term").agg(F.count("*").alias("tf"))
     total = notices.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
@@ -116,18 +117,18 @@ def matched_notices(notices: DataFrame) -> DataFrame:
     df = counts.groupBy("term").agg(F.sum("uses").alias("df"))
     weighted = counts.join(df, "term").withColumn("w", F.col("tf") * rarity)
     own = words.join(df, "term", "left").withColumn("w", F.col("tf") * rarity)
-    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    norms = weighted.groupBy("id").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     own_norms = own.groupBy("template").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("own_norm"))
     dots = (
-        weighted.select("notice", "term", "w")
+        weighted.select("id", "term", "w")
         .join(own.select("template", "term", F.col("w").alias("own_w")), "term")
-        .groupBy("notice", "template")
+        .groupBy("id", "template")
         .agg(F.sum(F.col("w") * F.col("own_w")).alias("dot"))
     )
     cosine = F.col("dot") / (F.col("norm") * F.col("own_norm"))
-    near = dots.join(norms, "notice").join(own_norms, "template").join(templates.drop("notice"), "template").withColumn("cosine", cosine).where(cosine >= LEAST_COSINE)
-    best = near.groupBy("notice").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best"))
-    return best.select("notice", F.col("best.license").alias("license"), (-F.col("best.col1")).alias("cosine"))
+    near = dots.join(norms, "id").join(own_norms, "template").join(templates.drop("notice"), "template").withColumn("cosine", cosine).where(cosine >= LEAST_COSINE)
+    best = near.groupBy("id").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best"))
+    return best.select("id", F.col("best.license").alias("license"), (-F.col("best.col1")).alias("cosine"))
 
 
 def passages(text: Column) -> Column:
@@ -146,12 +147,11 @@ def scan(files: DataFrame) -> DataFrame:
     may be null; ``path`` identifies a file and uses ``/``. Other columns stay,
     except that earlier ones with these four names are replaced.
     """
-    notices = frozen(
-        files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(passages(F.col("text"))).alias("notice"))
-    )
-    matched = matched_notices(notices.groupBy("notice").agg(F.count("*").alias("uses")))
-    found = notices.join(matched, "notice").groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best"))
-    own = frozen(found.select("path", F.col("best.license").alias("own"), (-F.col("best.far")).alias("own_cosine")))
+    found = files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(passages(F.col("text"))).alias("notice"))
+    with temporary_table(found.withColumn("id", F.unhex(F.md5("notice")))) as notices:
+        matched = matched_notices(notices.groupBy("id").agg(F.first("notice").alias("notice"), F.count("*").alias("uses")))
+        best = notices.join(matched, "id").groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best"))
+        own = frozen(best.select("path", F.col("best.license").alias("own"), (-F.col("best.far")).alias("own_cosine")))
 
     directory, name = F.regexp_extract("path", "^(.*)/", 1), F.regexp_extract("path", "([^/]*)$", 1)
     granted = (
