@@ -41,6 +41,18 @@ def test_negatives_equal_brute_force(spark, monkeypatch, block_rows, anchors_at_
     assert negatives.hard_negatives(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_no_label_is_lost_between_partitions(spark):
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    points = np.random.default_rng(3).normal(size=(120, 4)).round(1) + 1
+    rows = [(i, v.tolist(), i % 12) for i, v in enumerate(points)]
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert sorted(map(tuple, found)) == plain(rows, range(0, 120, 5))
+
+
 def test_search_stops_before_the_end_of_the_lists():
     pick = np.random.default_rng(9)
     vectors = pick.integers(-5, 5, (5000, 4))

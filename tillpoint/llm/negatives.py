@@ -109,7 +109,8 @@ def closest_in_block(k: int):
 def _closest(anchors: DataFrame, vectors: DataFrame, blocks: DataFrame, same_label: bool, k: int) -> DataFrame:
     """The best ``k`` rows of each anchor's windows, numbered by ``rank``, in blocks of its own or of other labels."""
     groups = max(1, -(-anchors.count() // ANCHORS_AT_ONCE))
-    dealt = anchors.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    # Both sides need keys of one type: equal numbers of other types hash to other partitions.
+    dealt = anchors.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
     of_block = [F.col(c).alias(f"block_{c}") for c in ("label", "size", "block")]
     wanted = (F.col("label") == F.col("block_label")) if same_label else (F.col("label") != F.col("block_label"))
     left = dealt.join(blocks.select(of_block), (F.col("size") == F.col("block_size")) & wanted)
