@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import raw_lines
 from tillpoint.plans import jobs
+from tillpoint.plans.analysis import reports
 
 LINES = [
     ("1", "A", "APRON", 2, "2023-01-05 10:00", 3.0, 10, "Norway"),
@@ -23,3 +24,9 @@ def test_a_rebuild_leaves_results_readable(spark, shop, job):
     jobs.build_warehouse(spark, shop)
     # Rows are read only now.
     assert sorted(map(str, result.collect())) == sorted(map(str, getattr(jobs, job)(spark, shop).collect()))
+
+
+def test_a_rebuild_leaves_an_analysis_its_tables(spark, shop):
+    report = reports(jobs.warehouse(spark, shop))["overall_kpis"]
+    jobs.build_warehouse(spark, shop)
+    assert report().count() == 1
