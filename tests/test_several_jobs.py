@@ -18,7 +18,7 @@ def shop(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", ["build_warehouse", "query_warehouse", "warehouse_summary"])
+@pytest.mark.parametrize("job", ["build_warehouse", "query_warehouse", "warehouse_summary", "dim_product"])
 def test_a_rebuild_leaves_results_readable(spark, shop, job):
     result = getattr(jobs, job)(spark, shop)
     jobs.build_warehouse(spark, shop)
