@@ -13,7 +13,7 @@ STEPS = {
 }
 
 
-@pytest.mark.parametrize("name", ["clean_invoice_lines", "clean_summary"])
+@pytest.mark.parametrize("name", ["clean_invoice_lines", "clean_summary", "cleaning_audit"])
 def test_no_lines_are_grouped_before_they_are_dealt_out(spark, name):
     found = STEPS[name](raw_lines(spark, [LINE, LINE]))
     plan = found._jdf.queryExecution().executedPlan().toString()
