@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators.cleaning import clean_invoice_lines
 from tillpoint.operators.quality import QUALITY_METRICS, metrics_long, quality_metrics_wide
-from tillpoint.plans.build import BuildResult, build_from_clean
+from tillpoint.plans.build import BuildResult, build_warehouse
 from tillpoint.schemas import LINE_COLUMNS
 from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.csv_export import ParsedCsv, parse_csv_lines, split_parsed
@@ -43,7 +42,7 @@ def csv_to_warehouse(csv_lines: DataFrame, path: str, fingerprint: str = "") ->
     with temporary_checkpoints(csv_lines.sparkSession):
         parsed = parse_frozen(csv_lines)
         bad = replace_table(parsed.bad_lines, f"{path}/bad_lines")
-        build = build_from_clean(clean_invoice_lines(parsed.lines.select(*LINE_COLUMNS)), path, fingerprint)
+        build = build_warehouse(parsed.lines.select(*LINE_COLUMNS), path, fingerprint)
     return LoadResult(build, bad)
 
 
@@ -67,7 +66,7 @@ def build_all_sources(
             .unionByName(parsed.lines.select(*LINE_COLUMNS))
             .unionByName(arrivals.select(*LINE_COLUMNS))
         )
-        build = build_from_clean(clean_invoice_lines(union), path, fingerprint)
+        build = build_warehouse(union, path, fingerprint)
     return LoadResult(build, bad)
 
 
