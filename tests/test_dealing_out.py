@@ -3,6 +3,7 @@
 from tests.helpers import raw_lines
 from tillpoint.operators import cleaning
 from tillpoint.plans.build import distinct_in_order
+from tillpoint.plans.incremental import line_identity
 from tillpoint.schemas import CLEAN_COLUMNS
 
 LINES = [
@@ -27,3 +28,11 @@ def test_repeated_lines_are_found_where_the_order_has_put_them(spark):
     found = lines.select(*CLEAN_COLUMNS)
     assert sorted(map(str, found.collect())) == sorted(map(str, cleaning.clean_invoice_lines(raw).collect()))
     assert found.count() == 4
+
+
+def test_identities_are_the_same_from_delivered_and_from_cleaned_lines(spark):
+    raw = raw_lines(spark, LINES).where("description IS NOT NULL")
+    delivered = {bytes(r.line_id) for r in line_identity(raw).collect()}
+    cleaned = {bytes(r.line_id) for r in line_identity(distinct_in_order(raw), cleaning.delivered_texts()).collect()}
+    assert cleaned == delivered
+    assert {len(i) for i in delivered} == {16}

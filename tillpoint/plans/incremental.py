@@ -24,20 +24,24 @@ counts that are kept with the keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.operators.cleaning import clean_after_dedup, drop_exact_duplicates
+from tillpoint.operators.cleaning import clean_after_dedup, delivered_texts, derive_revenue
 from tillpoint.operators.dimensions import LINE_ORDER, dim_date, fact_lines, finish_fact
-from tillpoint.operators.ordering import in_ranges, number_ranges, with_positions
-from tillpoint.plans.build import star_schema_of
+from tillpoint.operators.ordering import number_ranges, with_positions
+from tillpoint.plans.build import distinct_in_order, star_schema_of
 from tillpoint.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA, LINE_COLUMNS
 from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.warehouse import Warehouse, read_if_stored, replace_table
 
+# Revenue follows from quantity and price, so it isn't stored.
 _LINES = T.StructType(
-    CLEAN_LINE_SCHEMA.fields
+    [f for f in CLEAN_LINE_SCHEMA.fields if f.name != "revenue"]
     + [T.StructField("line_id", T.BinaryType()), T.StructField("sales_key", T.LongType()), T.StructField("batch_no", T.LongType())]
 )
 _PROGRESS = "applied bigint, keyed bigint"
@@ -45,19 +49,20 @@ _PROGRESS = "applied bigint, keyed bigint"
 _MEMBERS = (("product", "stock_code", "description"), ("customer", "customer_id", "country"))
 
 
-def line_identity(df: DataFrame) -> DataFrame:
-    """Add ``line_id``: SHA-256 of the eight raw columns (nulls omitted, so null != '').
+def line_identity(df: DataFrame, texts: Mapping[str, Column] = MappingProxyType({})) -> DataFrame:
+    """Add ``line_id``: half of the SHA-256 of the eight raw columns (nulls omitted, so null != '').
 
     Lines are equal exactly if ``drop_exact_duplicates`` says so: times count to
-    the microsecond, and a price of minus zero is zero. The 32 raw digest bytes
-    take half the space of hex characters.
+    the microsecond, and a price of minus zero is zero. Digests can't be
+    compressed and are most of what a merge compares; 16 bytes tell any number
+    of lines apart. ``texts`` gives columns that ``df`` only has in another form.
     """
     exact = {
         "invoice_date": F.col("invoice_date").cast("string"),
         "unit_price": F.when(F.col("unit_price") == 0, F.lit(0.0)).otherwise(F.col("unit_price")),
     }
-    columns = [exact.get(c, F.col(c)).alias(c) for c in LINE_COLUMNS]
-    return df.withColumn("line_id", F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)))
+    columns = [(exact | dict(texts)).get(c, F.col(c)).alias(c) for c in LINE_COLUMNS]
+    return df.withColumn("line_id", F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)))
 
 
 class IncrementalWarehouse:
@@ -83,7 +88,7 @@ class IncrementalWarehouse:
     # state ---------------------------------------------------------------------
 
     def _lines(self, after: int = -1, through: int | None = None) -> DataFrame:
-        lines = self.spark.read.schema(_LINES).parquet(f"{self.root}/lines").where(F.col("batch_no") > after)
+        lines = derive_revenue(self.spark.read.schema(_LINES).parquet(f"{self.root}/lines")).where(F.col("batch_no") > after)
         return lines.where(F.col("batch_no") <= (self.last_batch() if through is None else through))
 
     def _keyed(self, name: str) -> DataFrame:
@@ -143,8 +148,8 @@ class IncrementalWarehouse:
         if self.last_batch() is not None:
             return
         with temporary_checkpoints(self.spark):
-            clean = clean_after_dedup(line_identity(drop_exact_duplicates(raw)), "line_id")
-            ordered = in_ranges(clean, LINE_ORDER)
+            clean = line_identity(distinct_in_order(raw), delivered_texts())
+            ordered = freeze(clean.select(*CLEAN_COLUMNS, "line_id"))
             star_schema_of(ordered, self.base.replace)
             self._store_lines(number_ranges(ordered, LINE_ORDER, "sales_key").withColumn("batch_no", F.lit(0).cast("bigint")))
             self._count_members(ordered, 0)
