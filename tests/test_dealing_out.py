@@ -1,7 +1,7 @@
 """Builds and merges deal lines out once, and keep little for every line."""
 
 from tests.helpers import raw_lines
-from tillpoint.operators import cleaning
+from tillpoint.operators import cleaning, feed
 from tillpoint.plans.build import distinct_in_order
 from tillpoint.plans.incremental import line_identity
 from tillpoint.schemas import CLEAN_COLUMNS
@@ -36,3 +36,16 @@ def test_identities_are_the_same_from_delivered_and_from_cleaned_lines(spark):
     cleaned = {bytes(r.line_id) for r in line_identity(distinct_in_order(raw), cleaning.delivered_texts()).collect()}
     assert cleaned == delivered
     assert {len(i) for i in delivered} == {16}
+
+
+def test_lines_are_reconciled_in_one_pass_and_unmatched_ones_stay_single(spark):
+    source = cleaning.clean_invoice_lines(raw_lines(spark, LINES))
+    stored = source.where("invoice_no = '1'").unionByName(source.where("country IS NULL"))
+    found = feed.line_differences(source, stored)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning") : plan.index("Union")]
+    short = feed.matched_by_month(found)
+    faults = "missing_lines + surplus_lines > 0"
+    assert sorted(map(str, short.where(faults).collect())) == sorted(map(str, found.where(faults).collect()))
+    assert short.count() == 3
+    assert sorted(feed.monthly_reconciliation(short).collect()) == sorted(feed.monthly_reconciliation(found).collect())
