@@ -7,7 +7,7 @@ import sys
 import pytest
 
 from tests.helpers import arrivals, raw_lines
-from tillpoint.plans import jobs
+from tillpoint.plans import analysis, jobs
 from tillpoint.plans.analysis import reports
 
 LINES = [
@@ -49,6 +49,13 @@ def test_a_rebuild_leaves_an_analysis_its_tables(spark, shop):
     assert report().count() == 1
 
 
+def test_an_analysis_stays_readable_after_the_next_one(spark, shop, monkeypatch):
+    monkeypatch.setattr(analysis, "reports", lambda warehouse: {"days": lambda: warehouse.table("dim_date")})
+    first = jobs.analysis_run(spark, shop)
+    jobs.analysis_run(spark, shop)
+    assert [tuple(r) for r in first.collect()] == [("days", 2)]
+
+
 def test_applications_merge_batches_one_after_the_other(spark, scratch):
     raw_lines(spark, LINES).write.parquet(jobs.lines_path(scratch))
     arrivals(spark, [(1, 1, LATER)]).write.parquet(jobs.arrivals_path(scratch))

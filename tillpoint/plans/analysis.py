@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators import cohorts, customers, rfm, sales, views
+from tillpoint.session import freeze
 from tillpoint.sources.warehouse import Warehouse, replace_table
 
 
@@ -57,4 +58,5 @@ def analysis_run(warehouse: Warehouse, folder: str) -> DataFrame:
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
-    return out
+    # The next run overwrites what these few rows were counted from.
+    return freeze(out)
