@@ -89,3 +89,16 @@ def test_later_lines_have_no_influence(spark, small_markets):
 def test_no_lines_and_no_other_product(spark):
     assert offered(spark, []) == {}
     assert offered(spark, [("1", "A", "APRON", 1, dt.datetime(2023, 1, 1), 2.0, 5, "Norway")]) == {}
+
+
+def test_lines_are_cleaned_once(spark, small_markets):
+    rows, read = shop(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = clean_after_dedup(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    recommendations.product_recommendations(lines.mapInArrow(counted, lines.schema)).collect()
+    assert read.value == len(rows)

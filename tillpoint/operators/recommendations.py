@@ -60,16 +60,21 @@ def product_recommendations(lines: DataFrame) -> DataFrame:
     the customer then bought the product; lines from a day on have no influence
     on its choice.
     """
-    days = F.array("snapshot", F.date_sub("snapshot", BACKTEST_DAYS))
+    # Cleaning compares all lines, so what it leaves is kept for the steps below.
+    lines = freeze(lines.select("is_cancellation", "customer_id", "stock_code", "country", "invoice_date"))
     # The snapshot is a single row.
-    sold = known_lines(lines).where("stock_code IS NOT NULL").crossJoin(F.broadcast(snapshot_day(lines)))
-    seen = sold.select("customer_id", "stock_code", "country", F.to_date("invoice_date").alias("day"), F.explode(days).alias("as_of"))
-    earlier = F.col("day") < F.col("as_of")
+    snapshot = F.broadcast(snapshot_day(lines))
+    as_of = F.explode(F.array("snapshot", F.date_sub("snapshot", BACKTEST_DAYS))).alias("as_of")
+    sold = known_lines(lines).where("stock_code IS NOT NULL").withColumn("day", F.to_date("invoice_date"))
+    spans = sold.groupBy("customer_id", "stock_code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     purchases = freeze(
-        seen.groupBy("as_of", "customer_id", "stock_code").agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))
+        spans.crossJoin(snapshot)
+        .select("customer_id", "stock_code", "first", "last", as_of)
+        .select("as_of", "customer_id", "stock_code", (F.col("first") < F.col("as_of")).alias("earlier"), (F.col("last") >= F.col("as_of")).alias("later"))
     )
-    customers = freeze(_markets(seen.where(earlier)))
-    bought = purchases.where("earlier").join(customers, ["as_of", "customer_id"])
+    seen = sold.crossJoin(snapshot).select("customer_id", "country", "day", as_of)
+    customers = freeze(_markets(seen.where("day < as_of")))
+    bought = freeze(purchases.where("earlier").join(customers, ["as_of", "customer_id"]))
     rankings = freeze(_rankings(bought, customers))
 
     # One row per product that the customer bought.
@@ -79,7 +84,7 @@ def product_recommendations(lines: DataFrame) -> DataFrame:
     free = passed.groupBy("as_of", "market", "customer_id").agg(places.alias("places"))
     offers = free.select("as_of", "market", "customer_id", F.posexplode("places").alias("position", "place")).join(rankings, ["as_of", "market", "place"])
     later = purchases.where("later").select("as_of", "customer_id", "stock_code", "later")
-    backtest = offers.join(later, ["as_of", "customer_id", "stock_code"], "left").join(F.broadcast(snapshot_day(lines)))
+    backtest = offers.join(later, ["as_of", "customer_id", "stock_code"], "left").join(snapshot)
     return backtest.select(
         "as_of",
         "customer_id",
