@@ -1,9 +1,10 @@
 """Builds and merges deal lines out once, and keep little for every line."""
 
-from tests.helpers import raw_lines
+from tests.helpers import arrivals, raw_lines
 from tillpoint.operators import cleaning, feed
+from tillpoint.operators.dimensions import fact_lines
 from tillpoint.plans.build import distinct_in_order
-from tillpoint.plans.incremental import line_identity
+from tillpoint.plans.incremental import IncrementalWarehouse, line_identity
 from tillpoint.schemas import CLEAN_COLUMNS
 
 LINES = [
@@ -49,3 +50,28 @@ def test_lines_are_reconciled_in_one_pass_and_unmatched_ones_stay_single(spark):
     assert sorted(map(str, short.where(faults).collect())) == sorted(map(str, found.where(faults).collect()))
     assert short.count() == 3
     assert sorted(feed.monthly_reconciliation(short).collect()) == sorted(feed.monthly_reconciliation(found).collect())
+
+
+def test_lines_stay_where_they_are_for_keys_beyond_the_broadcast_limit(spark):
+    lines = cleaning.clean_after_dedup(raw_lines(spark, LINES))
+    products = spark.createDataFrame([(1, "A"), (2, "B")], "product_key bigint, stock_code string")
+    customers = spark.createDataFrame([(1, 10), (2, 20)], "customer_key bigint, customer_id bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+        found = fact_lines(lines, products, customers)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        keys = sorted({(r.stock_code or "", r.product_key, r.customer_key) for r in found.collect()})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert keys == [("", None, None), ("A", 1, 1)]
+
+
+def test_merges_store_no_identities_and_still_know_lines_as_delivered(spark, scratch):
+    merged = IncrementalWarehouse(spark, scratch)
+    merged.initialize(raw_lines(spark, LINES))
+    again = [(1, 1, LINES[2]), (2, 1, LINES[3]), (3, 1, ("1", " a", *LINES[0][2:])), (4, 2, ("1", " a", *LINES[0][2:]))]
+    for last in (1, 2):
+        merged.apply_batches(arrivals(spark, again), through=last)
+    assert merged.clean_lines().count() == 5
+    assert not {"line_id", "revenue"} & set(spark.read.parquet(f"{scratch}/lines").columns)

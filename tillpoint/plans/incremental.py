@@ -3,8 +3,8 @@
 One folder holds:
 
 * ``base``: the star schema of the lines loaded first;
-* ``lines``: every cleaned line with its identity and sales key, one partition
-  for each batch (0: the lines loaded first);
+* ``lines``: every cleaned line with its sales key and the texts that cleaning
+  changed, one partition for each batch (0: the lines loaded first);
 * ``keyed``: for each time that keys were given, what the batches since the
   last time add to the dimensions and the fact table;
 * ``progress``: the last batch applied, and the last one whose products and
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.operators.cleaning import clean_after_dedup, delivered_texts, derive_revenue
+from tillpoint.operators.cleaning import DELIVERED, clean_with_delivered, delivered_texts, derive_revenue
 from tillpoint.operators.dimensions import LINE_ORDER, dim_date, fact_lines, finish_fact
 from tillpoint.operators.ordering import number_ranges, with_positions
 from tillpoint.plans.build import distinct_in_order, star_schema_of
@@ -39,10 +39,11 @@ from tillpoint.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA, LINE_COLUMNS
 from tillpoint.session import freeze, temporary_checkpoints
 from tillpoint.sources.warehouse import Warehouse, read_if_stored, replace_table
 
-# Revenue follows from quantity and price, so it isn't stored.
+# Revenue and identity follow from the other columns, so they aren't stored.
 _LINES = T.StructType(
     [f for f in CLEAN_LINE_SCHEMA.fields if f.name != "revenue"]
-    + [T.StructField("line_id", T.BinaryType()), T.StructField("sales_key", T.LongType()), T.StructField("batch_no", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in DELIVERED.values()]
+    + [T.StructField("sales_key", T.LongType()), T.StructField("batch_no", T.LongType())]
 )
 _PROGRESS = "applied bigint, keyed bigint"
 # Dimension, its key, its attribute.
@@ -148,8 +149,7 @@ class IncrementalWarehouse:
         if self.last_batch() is not None:
             return
         with temporary_checkpoints(self.spark):
-            clean = line_identity(distinct_in_order(raw), delivered_texts())
-            ordered = freeze(clean.select(*CLEAN_COLUMNS, "line_id"))
+            ordered = freeze(distinct_in_order(raw))
             star_schema_of(ordered, self.base.replace)
             self._store_lines(number_ranges(ordered, LINE_ORDER, "sales_key").withColumn("batch_no", F.lit(0).cast("bigint")))
             self._count_members(ordered, 0)
@@ -189,10 +189,10 @@ class IncrementalWarehouse:
         """Cleaned and numbered lines that no batch up to ``done`` has delivered."""
         first = line_identity(arrivals).groupBy("line_id", *LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no"))
         stored = self._lines(through=done)
-        fresh = first.join(stored.select("line_id"), "line_id", "left_anti")
+        fresh = first.join(line_identity(stored, delivered_texts()).select("line_id"), "line_id", "left_anti")
         above = stored.agg(F.coalesce(F.max("sales_key"), F.lit(0)).alias("_above"))
         order = [("batch_no", True, True), *LINE_ORDER]
-        placed = with_positions(clean_after_dedup(fresh, "line_id", "batch_no"), order, "_place")
+        placed = with_positions(clean_with_delivered(fresh, "batch_no"), order, "_place")
         # A single row meets all lines.
         return placed.crossJoin(F.broadcast(above)).withColumn("sales_key", F.col("_above") + F.col("_place"))
 
