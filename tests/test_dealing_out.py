@@ -75,3 +75,9 @@ def test_merges_store_no_identities_and_still_know_lines_as_delivered(spark, scr
         merged.apply_batches(arrivals(spark, again), through=last)
     assert merged.clean_lines().count() == 5
     assert not {"line_id", "revenue"} & set(spark.read.parquet(f"{scratch}/lines").columns)
+
+
+def test_lines_are_only_cleaned_once_they_are_dealt_out(spark):
+    plan = distinct_in_order(raw_lines(spark, LINES))._jdf.queryExecution().executedPlan().toString()
+    assert "upper(btrim(description" in plan
+    assert "upper(btrim(description" not in plan[plan.index("Exchange rangepartitioning") :]
