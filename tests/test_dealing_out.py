@@ -78,6 +78,7 @@ def test_merges_store_no_identities_and_still_know_lines_as_delivered(spark, scr
 
 
 def test_lines_are_only_cleaned_once_they_are_dealt_out(spark):
-    plan = distinct_in_order(raw_lines(spark, LINES))._jdf.queryExecution().executedPlan().toString()
-    assert "upper(btrim(description" in plan
-    assert "upper(btrim(description" not in plan[plan.index("Exchange rangepartitioning") :]
+    plan = distinct_in_order(raw_lines(spark, LINES))._jdf.queryExecution().optimizedPlan().toString()
+    cleaning_step = "AS description#"
+    assert cleaning_step in plan, plan
+    assert cleaning_step not in plan[plan.index("RepartitionByExpression") :]
